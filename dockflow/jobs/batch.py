@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import feed, stations as st, trips as tr
+from dockflow.operators import distances, feed, nearest as nr, stations as st, trips as tr
 from dockflow.sources import tables as tb
 
 
@@ -190,3 +190,56 @@ def availability_asof_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_availability_now(spark: SparkSession, root: str) -> DataFrame:
     return feed.regional_availability_now(tb.stations(spark, root), tb.station_status(spark, root))
+
+
+def geodesic_distances(spark: SparkSession, root: str) -> DataFrame:
+    req = tb.requests(spark, root).select("request_id", "lon", "lat", "dest_lon", "dest_lat")
+    return distances.geodesic_distances(req, "lon", "lat", "dest_lon", "dest_lat")
+
+
+def nearest_with_devices(spark: SparkSession, root: str) -> DataFrame:
+    return nr.nearest_with_devices(tb.requests(spark, root), tb.stations(spark, root),
+                                   tb.station_status(spark, root), k=3)
+
+
+def nearest_with_docks(spark: SparkSession, root: str) -> DataFrame:
+    return nr.nearest_with_docks(tb.requests(spark, root), tb.stations(spark, root),
+                                 tb.station_status(spark, root), k=3)
+
+
+def plan_routes(spark: SparkSession, root: str) -> DataFrame:
+    return nr.plan_routes(tb.requests(spark, root), tb.stations(spark, root),
+                          tb.station_status(spark, root))
+
+
+def answer_requests(spark: SparkSession, root: str) -> DataFrame:
+    return nr.answer_requests(tb.requests(spark, root), tb.stations(spark, root),
+                              tb.station_status(spark, root))
+
+
+def request_validation(spark: SparkSession, root: str) -> DataFrame:
+    return nr.request_validation(tb.requests(spark, root))
+
+
+def stations_within_radius(spark: SparkSession, root: str) -> DataFrame:
+    return nr.stations_within_radius(tb.requests(spark, root), tb.stations(spark, root))
+
+
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return nr.coverage_gaps(tb.requests(spark, root), tb.stations(spark, root))
+
+
+def station_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    return nr.station_neighbours(tb.stations(spark, root))
+
+
+def nearby_station_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return nr.nearby_station_pairs(tb.stations(spark, root))
+
+
+def snap_dockless_ends(spark: SparkSession, root: str) -> DataFrame:
+    return nr.snap_dockless_ends(tb.trips(spark, root), tb.stations(spark, root))
+
+
+def trip_coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
+    return nr.trip_coordinate_drift(tb.trips(spark, root), tb.stations(spark, root))
