@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import distances, feed, nearest as nr, stations as st, trips as tr
+from dockflow.operators import distances, feed, graph, nearest as nr, stations as st, trips as tr
 from dockflow.sources import tables as tb
 
 
@@ -243,3 +243,16 @@ def snap_dockless_ends(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
     return nr.trip_coordinate_drift(tb.trips(spark, root), tb.stations(spark, root))
+
+
+def nearest_devices_at_request_time(spark: SparkSession, root: str) -> DataFrame:
+    return nr.nearest_devices_at_request_time(tb.requests(spark, root), tb.stations(spark, root),
+                                              tb.station_status(spark, root))
+
+
+def trip_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.trip_network_components(tb.trips(spark, root))
+
+
+def station_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.station_pagerank(tb.trips(spark, root))

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.geodesy import geodesic, valid_point
+from dockflow.operators import asof
 from dockflow.operators.common import broadcast_if_small
 from dockflow.operators.feed import reduce_to_latest
 from dockflow.operators.stations import ACTIVE
 from dockflow.plans.spatial import k_nearest, within_radius
+from dockflow.session import ensure_checkpoint_dir
 
 KINDS = ("devices", "docks", "route")
 
@@ -95,7 +97,42 @@ def request_validation(requests: DataFrame) -> DataFrame:
     return request_checks(requests).select("request_id", "kind", "valid", "reason", "copies")
 
 
-def answer_requests(requests: DataFrame, stations: DataFrame, feed: DataFrame) -> DataFrame:
+def _known_filter(feed: DataFrame, requests: DataFrame, count: str):
+    """Pair filter keeping stations whose report known at ``requested_at`` has ``count`` > 0."""
+    ensure_checkpoint_dir(feed.sparkSession)
+    # Both lookup tables are read by every search pass, so they are materialised once.
+    reports = asof.hourly_reports(feed).checkpoint()
+    last = requests.agg(F.max(F.floor(F.unix_seconds("requested_at") / F.lit(asof.HOUR)))).first()[0]
+    by_hour = asof.known_by_hour(reports, int(last or 0)).checkpoint()
+    field = count
+
+    def keep(pairs: DataFrame) -> DataFrame:
+        known = asof.attach_known(pairs, reports, by_hour, ["qid", "station_id"], "requested_at")
+        return (known.where(F.col(f"known.{field}") > 0)
+                .withColumn("available", F.col(f"known.{field}")).drop("known"))
+    return keep
+
+
+def nearest_devices_at_request_time(requests: DataFrame, stations: DataFrame,
+                                    feed: DataFrame) -> DataFrame:
+    """Each vehicle request's k nearest stations that had a vehicle by the feed known then.
+
+    Requests: kind exactly 'devices', k >= 1, valid origin.  A station counts when it is
+    active, located, and its report known at ``requested_at`` (received by then, newest
+    by (reported_at, event_id)) shows vehicles.
+    """
+    reqs = (request_checks(requests).where(F.col("valid") & (F.col("kind") == "devices"))
+            .select(F.col("request_id").alias("qid"), "request_id", "requested_at", "lon", "lat", "k"))
+    targets = located_active_stations(stations).select(
+        "station_id", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"))
+    found = _nearest(reqs, targets, "k", query_id="qid", q_lon="lon", q_lat="lat",
+                     pair_filter=_known_filter(feed, reqs, "devices_available"))
+    return found.select("request_id", "rank", "station_id", "distance_m",
+                        F.col("available").alias("devices_available"))
+
+
+def answer_requests(requests: DataFrame, stations: DataFrame, feed: DataFrame,
+                    at_request_time: bool = False) -> DataFrame:
     """Answer every valid request by its kind.
 
     devices/docks: ranks 1..k of stations with a vehicle/free dock.  route: rank 1 is the
@@ -104,22 +141,31 @@ def answer_requests(requests: DataFrame, stations: DataFrame, feed: DataFrame) -
     dock searches (docks and route destinations) as another.
     Columns: request_id, kind, rank, station_id, distance_m, available.
     """
-    current = reduce_to_latest(feed)
     ok = request_checks(requests).where(F.col("valid"))
     vehicle_q = (ok.where(F.col("kind").isin("devices", "route"))
                  .select(F.struct("request_id", F.lit(1).alias("leg")).alias("qid"), "request_id",
-                         "kind", "lon", "lat",
+                         "kind", "requested_at", "lon", "lat",
                          F.when(F.col("kind") == "route", F.lit(1)).otherwise(F.col("k")).alias("want")))
     dock_q = (ok.where(F.col("kind").isin("docks", "route"))
               .select(F.struct("request_id", F.lit(2).alias("leg")).alias("qid"), "request_id", "kind",
+                      "requested_at",
                       F.when(F.col("kind") == "route", F.col("dest_lon")).otherwise(F.col("lon")).alias("lon"),
                       F.when(F.col("kind") == "route", F.col("dest_lat")).otherwise(F.col("lat")).alias("lat"),
                       F.when(F.col("kind") == "route", F.lit(1)).otherwise(F.col("k")).alias("want")))
-    vehicles = _nearest(vehicle_q, stations_with(stations, current, "devices_available"), "want",
-                        query_id="qid", q_lon="lon", q_lat="lat")
-    docks = _nearest(dock_q, stations_with(stations, current, "docks_available"), "want",
-                     query_id="qid", q_lon="lon", q_lat="lat")
-    both = vehicles.unionByName(docks)
+    if at_request_time:
+        located = located_active_stations(stations).select(
+            "station_id", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"))
+        vehicles = _nearest(vehicle_q, located, "want", query_id="qid", q_lon="lon", q_lat="lat",
+                            pair_filter=_known_filter(feed, ok, "devices_available"))
+        docks = _nearest(dock_q, located, "want", query_id="qid", q_lon="lon", q_lat="lat",
+                         pair_filter=_known_filter(feed, ok, "docks_available"))
+    else:
+        current = reduce_to_latest(feed)
+        vehicles = _nearest(vehicle_q, stations_with(stations, current, "devices_available"), "want",
+                            query_id="qid", q_lon="lon", q_lat="lat")
+        docks = _nearest(dock_q, stations_with(stations, current, "docks_available"), "want",
+                         query_id="qid", q_lon="lon", q_lat="lat")
+    both = vehicles.unionByName(docks, allowMissingColumns=True)
     rank = F.when(F.col("kind") == "route", F.col("qid.leg")).otherwise(F.col("rank"))
     return both.select("request_id", "kind", rank.cast("bigint").alias("rank"), "station_id",
                        "distance_m", "available")
