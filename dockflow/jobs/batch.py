@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import distances, feed, graph, nearest as nr, stations as st, trips as tr
+from dockflow.operators import distances, feed, graph, models, nearest as nr, planning, stations as st, trips as tr
 from dockflow.sources import tables as tb
 
 
@@ -256,3 +256,24 @@ def trip_network_components(spark: SparkSession, root: str) -> DataFrame:
 
 def station_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return graph.station_pagerank(tb.trips(spark, root))
+
+
+def demand_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return planning.demand_hotspots(tb.requests(spark, root), tb.stations(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return planning.demand_forecast(tb.trips(spark, root), tb.stations(spark, root))
+
+
+def rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
+    return planning.rebalancing_plan(tb.stations(spark, root), tb.station_status(spark, root),
+                                     tb.trips(spark, root))
+
+
+def empty_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.empty_risk_model(tb.station_status(spark, root), tb.stations(spark, root))
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.trip_duration_model(tb.trips(spark, root))
