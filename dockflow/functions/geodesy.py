@@ -281,7 +281,9 @@ def geodesic(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     longitudes are not range-checked.  Bind it to a column once and read both fields.
     """
     ok = valid_point(lon1, lat1) & valid_point(lon2, lat2)
-    udf = F.pandas_udf(_geodesic_batch, GEODESIC_TYPE)
+    # Declared non-deterministic only so the optimizer never copies the call into a filter
+    # pushed below it: a Python UDF referenced twice would run twice per row.
+    udf = F.pandas_udf(_geodesic_batch, GEODESIC_TYPE).asNondeterministic()
     return F.when(ok, udf(lon1.cast("double"), lat1.cast("double"),
                           lon2.cast("double"), lat2.cast("double")))
 

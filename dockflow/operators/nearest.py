@@ -113,6 +113,22 @@ def _known_filter(feed: DataFrame, requests: DataFrame, count: str):
     return keep
 
 
+def _known_filter_by_group(feed: DataFrame, requests: DataFrame):
+    """Pair filter for mixed searches: group 1 needs vehicles, group 2 free docks, as known
+    at ``requested_at``."""
+    ensure_checkpoint_dir(feed.sparkSession)
+    reports = asof.hourly_reports(feed).checkpoint()
+    last = requests.agg(F.max(F.floor(F.unix_seconds("requested_at") / F.lit(asof.HOUR)))).first()[0]
+    by_hour = asof.known_by_hour(reports, int(last or 0)).checkpoint()
+
+    def keep(pairs: DataFrame) -> DataFrame:
+        known = asof.attach_known(pairs, reports, by_hour, ["qid", "station_id"], "requested_at")
+        count = F.when(F.col("grp") == 1, F.col("known.devices_available")).otherwise(
+            F.col("known.docks_available"))
+        return known.withColumn("available", count).where(F.col("available") > 0).drop("known")
+    return keep
+
+
 def nearest_devices_at_request_time(requests: DataFrame, stations: DataFrame,
                                     feed: DataFrame) -> DataFrame:
     """Each vehicle request's k nearest stations that had a vehicle by the feed known then.
@@ -152,20 +168,19 @@ def answer_requests(requests: DataFrame, stations: DataFrame, feed: DataFrame,
                       F.when(F.col("kind") == "route", F.col("dest_lon")).otherwise(F.col("lon")).alias("lon"),
                       F.when(F.col("kind") == "route", F.col("dest_lat")).otherwise(F.col("lat")).alias("lat"),
                       F.when(F.col("kind") == "route", F.lit(1)).otherwise(F.col("k")).alias("want")))
+    queries = (vehicle_q.withColumn("grp", F.lit(1))
+               .unionByName(dock_q.withColumn("grp", F.lit(2))))
     if at_request_time:
         located = located_active_stations(stations).select(
             "station_id", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"))
-        vehicles = _nearest(vehicle_q, located, "want", query_id="qid", q_lon="lon", q_lat="lat",
-                            pair_filter=_known_filter(feed, ok, "devices_available"))
-        docks = _nearest(dock_q, located, "want", query_id="qid", q_lon="lon", q_lat="lat",
-                         pair_filter=_known_filter(feed, ok, "docks_available"))
+        targets = located.withColumn("grp", F.lit(1)).unionByName(located.withColumn("grp", F.lit(2)))
+        both = _nearest(queries, targets, "want", query_id="qid", q_lon="lon", q_lat="lat",
+                        group="grp", pair_filter=_known_filter_by_group(feed, ok))
     else:
         current = reduce_to_latest(feed)
-        vehicles = _nearest(vehicle_q, stations_with(stations, current, "devices_available"), "want",
-                            query_id="qid", q_lon="lon", q_lat="lat")
-        docks = _nearest(dock_q, stations_with(stations, current, "docks_available"), "want",
-                         query_id="qid", q_lon="lon", q_lat="lat")
-    both = vehicles.unionByName(docks, allowMissingColumns=True)
+        targets = (stations_with(stations, current, "devices_available").withColumn("grp", F.lit(1))
+                   .unionByName(stations_with(stations, current, "docks_available").withColumn("grp", F.lit(2))))
+        both = _nearest(queries, targets, "want", query_id="qid", q_lon="lon", q_lat="lat", group="grp")
     rank = F.when(F.col("kind") == "route", F.col("qid.leg")).otherwise(F.col("rank"))
     return both.select("request_id", "kind", rank.cast("bigint").alias("rank"), "station_id",
                        "distance_m", "available")
@@ -181,15 +196,19 @@ def plan_routes(requests: DataFrame, stations: DataFrame, feed: DataFrame) -> Da
     current = reduce_to_latest(feed)
     routes = unique_requests(requests).where(F.col("kind") == F.lit("route")).select(
         "request_id", "lon", "lat", "dest_lon", "dest_lat")
-    origin_q = routes.where(valid_point(F.col("lon"), F.col("lat"))).select("request_id", "lon", "lat")
-    dest_q = routes.where(valid_point(F.col("dest_lon"), F.col("dest_lat"))).select(
-        "request_id", F.col("dest_lon").alias("lon"), F.col("dest_lat").alias("lat"))
-    pick = _nearest(origin_q, stations_with(stations, current, "devices_available"), 1,
-                    query_id="request_id", q_lon="lon", q_lat="lat").select(
+    origin_q = (routes.where(valid_point(F.col("lon"), F.col("lat")))
+                .select("request_id", "lon", "lat", F.lit(1).alias("grp")))
+    dest_q = (routes.where(valid_point(F.col("dest_lon"), F.col("dest_lat")))
+              .select("request_id", F.col("dest_lon").alias("lon"), F.col("dest_lat").alias("lat"),
+                      F.lit(2).alias("grp")))
+    queries = origin_q.unionByName(dest_q).withColumn("qid", F.struct("request_id", "grp"))
+    targets = (stations_with(stations, current, "devices_available").withColumn("grp", F.lit(1))
+               .unionByName(stations_with(stations, current, "docks_available").withColumn("grp", F.lit(2))))
+    ends = _nearest(queries, targets, 1, query_id="qid", q_lon="lon", q_lat="lat", group="grp")
+    pick = ends.where(F.col("grp") == 1).select(
         "request_id", F.col("station_id").alias("pickup_id"), F.col("s_lon").alias("p_lon"),
         F.col("s_lat").alias("p_lat"), F.col("distance_m").alias("walk_to_m"))
-    drop = _nearest(dest_q, stations_with(stations, current, "docks_available"), 1,
-                    query_id="request_id", q_lon="lon", q_lat="lat").select(
+    drop = ends.where(F.col("grp") == 2).select(
         "request_id", F.col("station_id").alias("dropoff_id"), F.col("s_lon").alias("d_lon"),
         F.col("s_lat").alias("d_lat"), F.col("distance_m").alias("walk_from_m"))
     legs = routes.join(pick, "request_id", "left").join(drop, "request_id", "left")

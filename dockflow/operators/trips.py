@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.geodesy import geodesic
 from dockflow.functions.timecols import hour_of_day, minutes_between, utc_day
 from dockflow.operators.common import broadcast_if_small, is_number, once_per_key, positive_number
+from dockflow.plans.sequence import time_bucket, with_previous
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
@@ -252,40 +253,38 @@ def bike_daily_usage(trips: DataFrame) -> DataFrame:
 
 
 def _consecutive_trips(trips: DataFrame) -> DataFrame:
-    """Each vehicle's trips in (start_time, trip_id) order, paired with the next one."""
-    w = Window.partitionBy("bike_id").orderBy("start_time", "trip_id")
+    """Each vehicle's trips in (start_time, trip_id) order, each with the trip before it.
 
-    def nxt(c: str) -> F.Column:
-        return F.lead(c).over(w)
-
-    return (dedupe_trips(trips)
-            .where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull())
-            .select("bike_id", "trip_id", "start_time", "end_time", "start_station", "end_station",
-                    nxt("trip_id").alias("next_trip_id"),
-                    nxt("start_time").alias("next_start_time"),
-                    nxt("start_station").alias("next_start_station"))
-            .where(F.col("next_trip_id").isNotNull()))
+    Uses the bucketed series helper (per vehicle and UTC day, bridged across days), so a
+    vehicle with a very long history is not one window partition.
+    """
+    t = (dedupe_trips(trips)
+         .where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull())
+         .select("bike_id", "trip_id", "start_time", "end_time", "start_station", "end_station"))
+    seq = with_previous(t, "bike_id", ["start_time", "trip_id"], ["trip_id", "end_time", "end_station"],
+                        time_bucket(F.col("start_time")))
+    return seq.where(F.col("has_prev"))
 
 
 def bike_idle_gaps(trips: DataFrame) -> DataFrame:
     """Minutes each vehicle stood between the end of a trip and the start of its next."""
     return _consecutive_trips(trips).select(
-        "bike_id", "trip_id", "next_trip_id",
-        minutes_between(F.col("next_start_time"), F.col("end_time")).alias("idle_minutes"))
+        "bike_id", F.col("prev_trip_id").alias("trip_id"), F.col("trip_id").alias("next_trip_id"),
+        minutes_between(F.col("start_time"), F.col("prev_end_time")).alias("idle_minutes"))
 
 
 def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     """Vehicle moves between trips: the next trip starts where the last one did not end."""
     pairs = _consecutive_trips(trips)
-    return (pairs.where(F.col("end_station").isNotNull() & F.col("next_start_station").isNotNull()
-                        & (F.col("end_station") != F.col("next_start_station")))
+    return (pairs.where(F.col("prev_end_station").isNotNull() & F.col("start_station").isNotNull()
+                        & (F.col("prev_end_station") != F.col("start_station")))
             .select("bike_id",
-                    F.col("trip_id").alias("after_trip"),
-                    F.col("next_trip_id").alias("before_trip"),
-                    F.col("end_station").alias("from_station"),
-                    F.col("next_start_station").alias("to_station"),
-                    F.col("end_time").alias("left_at"),
-                    F.col("next_start_time").alias("picked_at")))
+                    F.col("prev_trip_id").alias("after_trip"),
+                    F.col("trip_id").alias("before_trip"),
+                    F.col("prev_end_station").alias("from_station"),
+                    F.col("start_station").alias("to_station"),
+                    F.col("prev_end_time").alias("left_at"),
+                    F.col("start_time").alias("picked_at")))
 
 
 def trip_air_distance(trips: DataFrame) -> DataFrame:
