@@ -109,3 +109,52 @@ def ingest_trips(spark: SparkSession, folder: str, table_path: str, quarantine_p
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("start_month").parquet(table_path))
     return spark.read.parquet(table_path)
+
+
+def answer_requests_job(spark: SparkSession, requests: DataFrame, stations: DataFrame, feed: DataFrame,
+                        answers_path: str, rejected_path: str) -> DataFrame:
+    """Answer every request once and write the answers and the rejected requests.
+
+    Rejected requests (bad kind, origin, k or destination) are written with their reason;
+    the answers table holds the ranked stations of every valid request.  Returns the
+    answers as written.
+    """
+    from dockflow.operators.nearest import answer_requests, request_checks
+
+    checks = request_checks(requests)
+    (checks.where(~F.col("valid")).select("request_id", "kind", "reason", "copies")
+     .write.mode("overwrite").parquet(rejected_path))
+    answer_requests(requests, stations, feed).write.mode("overwrite").parquet(answers_path)
+    return spark.read.parquet(answers_path)
+
+
+def request_validation_job(spark: SparkSession, requests: DataFrame, quarantine_path: str) -> DataFrame:
+    """Classify every request and write the rejected ones to ``quarantine_path``."""
+    from dockflow.operators.nearest import request_validation
+
+    checked = request_validation(requests)
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
+    return checked
+
+
+def quarantine_job(spark: SparkSession, feed: DataFrame, stations: DataFrame, clean_path: str,
+                   quarantine_path: str) -> DataFrame:
+    """Write valid feed rows to ``clean_path`` and invalid ones with reason to ``quarantine_path``;
+    return the classification of every row (event_id, received_at, valid, reason)."""
+    from dockflow.operators.feed import split_feed
+
+    ensure_checkpoint_dir(spark)
+    split_feed(feed, stations, clean_path, quarantine_path)
+    clean = spark.read.parquet(clean_path).select("event_id", "received_at", F.lit(True).alias("valid"),
+                                                  F.lit(None).cast("string").alias("reason"))
+    bad = spark.read.parquet(quarantine_path).select("event_id", "received_at", F.lit(False).alias("valid"),
+                                                     "reason")
+    return clean.unionByName(bad)
+
+
+def trip_distance_job(spark: SparkSession, trips: DataFrame, out_path: str) -> DataFrame:
+    """Write every distinct trip with its air-line distance and speed to ``out_path``."""
+    from dockflow.operators.trips import trip_air_distance
+
+    trip_air_distance(trips).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
