@@ -41,11 +41,13 @@ def empty_risk_examples(feed: DataFrame, stations: DataFrame, horizon_s: int = H
     cand = (seq.where(dev > 0)
             .withColumn("t", secs)
             .withColumn("b", F.floor(F.col("t") / F.lit(horizon_s))))
-    # A zero within (t, t + horizon] lies in bucket b or b + 1 of the report's own bucket.
-    ahead = (cand.select("station_id", "event_id", "t", "b")
-             .join(zeros, "station_id")
-             .where(((F.col("zb") == F.col("b")) | (F.col("zb") == F.col("b") + 1))
-                    & (F.col("z") > F.col("t")) & (F.col("z") <= F.col("t") + F.lit(horizon_s)))
+    # A zero within (t, t + horizon] lies in bucket b or b + 1 of the report's own bucket,
+    # so each report looks up exactly two (station, bucket) keys: an equi-join whose size
+    # per key is one half hour of reports, whatever the station's volume.
+    ahead = (cand.select("station_id", "event_id", "t",
+                         F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("zb"))
+             .join(zeros, ["station_id", "zb"])
+             .where((F.col("z") > F.col("t")) & (F.col("z") <= F.col("t") + F.lit(horizon_s)))
              .select("event_id").distinct().withColumn("label", F.lit(1.0)))
     cap = stations.select("station_id", F.col("capacity").cast("double").alias("capacity"))
     change = F.coalesce(dev - F.col("prev_devices_available"), F.lit(0)).cast("double")

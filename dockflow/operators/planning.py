@@ -34,7 +34,8 @@ def demand_hotspots(requests: DataFrame, stations: DataFrame, cell_metres: float
     Each distinct request with a valid origin gets its nearest active station (exact
     search).  Requests are grouped into cells about ``cell_metres`` wide on the sphere;
     a cell is a hotspot when at least ``min_requests`` of its requests have no station
-    within ``served_metres``.  Columns: hotspot (1 = most underserved requests), lon,
+    within ``served_metres``.  Rows come most underserved first.  Columns: hotspot (a
+    stable id of the cell), lon,
     lat (centroid of the cell's underserved requests), requests, underserved,
     mean_nearest_m (over underserved requests with a station), nearest_station (the
     station nearest the centroid's requests most often).
@@ -56,10 +57,12 @@ def demand_hotspots(requests: DataFrame, stations: DataFrame, cell_metres: float
                   F.avg(F.when(under, F.col("distance_m"))).alias("mean_nearest_m"),
                   F.mode(F.when(under, F.col("station_id"))).alias("nearest_station"))
              .where(F.col("underserved") >= F.lit(min_requests)))
-    ranked = cells.withColumn("hotspot", F.row_number().over(
-        Window.orderBy(F.col("underserved").desc(), "_cx", "_cy", "_cz")).cast("bigint"))
-    return ranked.select("hotspot", "lon", "lat", "requests", "underserved", "mean_nearest_m",
-                         "nearest_station")
+    # A stable id per cell; the report is sorted with a distributed range sort, so no
+    # single task has to number every hotspot.
+    return (cells.withColumn("hotspot", F.xxhash64("_cx", "_cy", "_cz"))
+            .orderBy(F.col("underserved").desc(), "hotspot")
+            .select("hotspot", "lon", "lat", "requests", "underserved", "mean_nearest_m",
+                    "nearest_station"))
 
 
 def demand_forecast(trips: DataFrame, stations: DataFrame, history_days: int = 28,

@@ -53,8 +53,9 @@ def test_rebalancing_moves_stay_within_surplus(spark, sf001):
 
 def test_hotspots_are_ranked(spark, sf001):
     out = planning.demand_hotspots(tb.requests(spark, sf001), tb.stations(spark, sf001)).collect()
-    under = [r.underserved for r in sorted(out, key=lambda r: r.hotspot)]
+    under = [r.underserved for r in out]
     assert under == sorted(under, reverse=True)
+    assert len({r.hotspot for r in out}) == len(out)
     assert all(r.underserved >= 3 for r in out)
 
 
