@@ -40,8 +40,14 @@ def stations_with(stations: DataFrame, current: DataFrame, count: str) -> DataFr
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id (app retries are identical rows)."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    App retries are identical rows; should copies ever differ, the smallest copy (NULLs
+    first) is kept, so the choice does not depend on how rows are partitioned.
+    """
+    others = [c for c in requests.columns if c != "request_id"]
+    return (requests.groupBy("request_id").agg(F.min(F.struct(*others)).alias("_r"))
+            .select("request_id", *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 
 def _nearest(queries: DataFrame, targets: DataFrame, k: int | str, **names) -> DataFrame:
@@ -82,7 +88,7 @@ def request_checks(requests: DataFrame) -> DataFrame:
     kind, k = F.col("kind"), F.col("k")
     per_id = (requests.groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("copies"),
-                   F.first(F.struct(*[c for c in requests.columns if c != "request_id"])).alias("r")))
+                   F.min(F.struct(*[c for c in requests.columns if c != "request_id"])).alias("r")))
     r = per_id.select("request_id", "copies", "r.*")
     reason = (F.when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), F.lit("bad_kind"))
               .when(~valid_point(F.col("lon"), F.col("lat")), F.lit("bad_origin"))

@@ -1,12 +1,12 @@
 WITH RECURSIVE
 cur AS (SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY reported_at DESC, event_id DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY reported_at DESC, event_id DESC, devices_available DESC NULLS LAST, docks_available DESC NULLS LAST, docks_disabled DESC NULLS LAST, is_renting DESC NULLS LAST, is_returning DESC NULLS LAST) AS rn
   FROM station_status WHERE station_id IS NOT NULL AND reported_at IS NOT NULL) WHERE rn = 1),
 veh AS (SELECT s.station_id, s.lon, s.lat, c.devices_available AS available FROM stations s JOIN cur c USING (station_id)
         WHERE s.status = 'Active' AND (s.lon IS NOT NULL AND s.lat IS NOT NULL AND isfinite(s.lon) AND isfinite(s.lat) AND abs(s.lat) <= 90e0) AND c.devices_available > 0),
 dock AS (SELECT s.station_id, s.lon, s.lat, c.docks_available AS available FROM stations s JOIN cur c USING (station_id)
          WHERE s.status = 'Active' AND (s.lon IS NOT NULL AND s.lat IS NOT NULL AND isfinite(s.lon) AND isfinite(s.lat) AND abs(s.lat) <= 90e0) AND c.docks_available > 0),
-req AS (SELECT DISTINCT ON (request_id) * FROM requests),
+req AS (SELECT DISTINCT ON (request_id) * FROM requests ORDER BY request_id, requested_at, kind NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST, k NULLS FIRST, dest_lon NULLS FIRST, dest_lat NULLS FIRST),
 ok AS (SELECT * FROM req WHERE kind IN ('devices', 'docks', 'route') AND (lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat) AND abs(lat) <= 90e0)
        AND NOT (kind IN ('devices', 'docks') AND (k IS NULL OR k < 1))
        AND NOT (kind = 'route' AND NOT (dest_lon IS NOT NULL AND dest_lat IS NOT NULL AND isfinite(dest_lon) AND isfinite(dest_lat) AND abs(dest_lat) <= 90e0))),

@@ -1,5 +1,5 @@
 WITH RECURSIVE
-req AS (SELECT DISTINCT ON (request_id) * FROM requests),
+req AS (SELECT DISTINCT ON (request_id) * FROM requests ORDER BY request_id, requested_at, kind NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST, k NULLS FIRST, dest_lon NULLS FIRST, dest_lat NULLS FIRST),
 q AS (SELECT * FROM req WHERE (lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat) AND abs(lat) <= 90e0)),
 s AS (SELECT * FROM stations WHERE status = 'Active' AND (lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat) AND abs(lat) <= 90e0)),
 p AS (SELECT row_number() OVER () AS pid, q.request_id, s.station_id, q.lon AS lon1, q.lat AS lat1,

@@ -1,12 +1,12 @@
 WITH RECURSIVE
 cur AS (SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY reported_at DESC, event_id DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY reported_at DESC, event_id DESC, devices_available DESC NULLS LAST, docks_available DESC NULLS LAST, docks_disabled DESC NULLS LAST, is_renting DESC NULLS LAST, is_returning DESC NULLS LAST) AS rn
   FROM station_status WHERE station_id IS NOT NULL AND reported_at IS NOT NULL) WHERE rn = 1),
 veh AS (SELECT s.station_id, s.lon, s.lat FROM stations s JOIN cur c USING (station_id)
         WHERE s.status = 'Active' AND (s.lon IS NOT NULL AND s.lat IS NOT NULL AND isfinite(s.lon) AND isfinite(s.lat) AND abs(s.lat) <= 90e0) AND c.devices_available > 0),
 dock AS (SELECT s.station_id, s.lon, s.lat FROM stations s JOIN cur c USING (station_id)
          WHERE s.status = 'Active' AND (s.lon IS NOT NULL AND s.lat IS NOT NULL AND isfinite(s.lon) AND isfinite(s.lat) AND abs(s.lat) <= 90e0) AND c.docks_available > 0),
-r AS (SELECT DISTINCT ON (request_id) * FROM requests WHERE kind = 'route'),
+r AS (SELECT * FROM (SELECT DISTINCT ON (request_id) * FROM requests ORDER BY request_id, requested_at, kind NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST, k NULLS FIRST, dest_lon NULLS FIRST, dest_lat NULLS FIRST) WHERE kind = 'route'),
 p AS (SELECT row_number() OVER () AS pid, * FROM (
         SELECT r.request_id, 1 AS leg, e.station_id, e.lon AS slon, e.lat AS slat, r.lon AS lon1, r.lat AS lat1, e.lon AS lon2, e.lat AS lat2
         FROM r, veh e WHERE (r.lon IS NOT NULL AND r.lat IS NOT NULL AND isfinite(r.lon) AND isfinite(r.lat) AND abs(r.lat) <= 90e0)
