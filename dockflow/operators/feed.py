@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.timecols import minutes_between, utc_day, utc_hour
 from dockflow.operators.common import broadcast_if_small
 from dockflow.operators.stations import ACTIVE
-from dockflow.plans.sequence import time_bucket, with_previous, with_running_count
+from dockflow.plans.sequence import time_bucket, with_previous, with_running_max
 
 REPORT_COLUMNS = ["event_id", "station_id", "reported_at", "received_at", "devices_available",
                   "docks_available", "docks_disabled", "is_renting", "is_returning"]
@@ -241,43 +241,31 @@ def zero_runs(feed: DataFrame, value: str) -> DataFrame:
     """Maximal runs of ``value == 0`` in each station's series of valid reports.
 
     The series holds distinct events with a time and ``value`` non-null and not negative,
-    in (reported_at, event_id) order.  Columns: station_id, started_at, ended_at (time of
-    the next entry, NULL when the run ends the series), last_at (the run's last entry),
-    reports (entries in the run).
+    in (reported_at, event_id) order.  A run starts at a zero whose predecessor is not
+    zero; every entry is tagged with the latest run start at or before it (a running max),
+    so the zeros of a run and the report that ends it share one tag and one group-by
+    yields each run.  Columns: station_id, started_at, ended_at (time of the next entry,
+    NULL when the run ends the series), last_at (the run's last entry), reports.
     """
     v = F.col(value)
     series = (distinct_events(feed).where(v.isNotNull() & (v >= 0))
               .select("station_id", "event_id", "reported_at", F.col(value).alias("v")))
-    bucket = time_bucket(F.col("reported_at"))
     order = ["reported_at", "event_id"]
-    seq = with_previous(series, "station_id", order, ["v"], bucket)
-    seq = with_running_count(seq, "station_id", order, F.col("v") == 0, bucket, "zeros_before")
+    seq = with_previous(series, "station_id", order, ["v"], time_bucket(F.col("reported_at")))
     is_zero = F.col("v") == 0
     starts_run = is_zero & (~F.col("has_prev") | (F.col("prev_v") != 0))
     ends_run = ~is_zero & F.col("has_prev") & (F.col("prev_v") == 0)
-    marks = (seq.where(starts_run | ends_run)
-             .select("station_id", "event_id", "reported_at", "zeros_before",
-                     starts_run.alias("is_start")))
-    paired = with_previous(marks, "station_id", order, ["reported_at", "zeros_before", "is_start"],
-                           time_bucket(F.col("reported_at")), prefix="open_")
-    closed = (paired.where(~F.col("is_start"))
-              .select("station_id", F.col("open_reported_at").alias("started_at"),
-                      F.col("reported_at").alias("ended_at"),
-                      (F.col("zeros_before") - F.col("open_zeros_before")).alias("reports")))
-    # A run still open at the end of the series: the station's last mark is a start.
-    tail = (seq.groupBy("station_id")
-            .agg(F.count_if(is_zero).cast("bigint").alias("zeros"),
-                 F.max(F.struct(*order)).alias("last")))
-    last_mark = (marks.groupBy("station_id")
-                 .agg(F.max(F.struct("reported_at", "event_id", "is_start", "zeros_before")).alias("m")))
-    open_runs = (last_mark.where(F.col("m.is_start")).join(tail, "station_id")
-                 .select("station_id", F.col("m.reported_at").alias("started_at"),
-                         F.lit(None).cast("timestamp").alias("ended_at"),
-                         (F.col("zeros") - F.col("m.zeros_before")).alias("reports"),
-                         F.col("last.reported_at").alias("last_at")))
-    closed = closed.withColumn("last_at", F.lit(None).cast("timestamp"))
-    return closed.unionByName(open_runs).select(
-        "station_id", "started_at", "ended_at", "last_at", F.col("reports").cast("bigint"))
+    mark = F.when(starts_run, F.struct(*order))
+    tagged = with_running_max(seq.withColumn("ends_run", ends_run), "station_id", order, mark,
+                              time_bucket(F.col("reported_at")), "run")
+    return (tagged.where(F.col("run").isNotNull() & (is_zero | F.col("ends_run")))
+            .groupBy("station_id", "run")
+            .agg(F.count_if(is_zero).cast("bigint").alias("reports"),
+                 F.min(F.when(F.col("ends_run"), F.col("reported_at"))).alias("ended_at"),
+                 F.max(F.when(is_zero, F.col("reported_at"))).alias("last_at"))
+            .where(F.col("reports") > 0)
+            .select("station_id", F.col("run.reported_at").alias("started_at"), "ended_at",
+                    F.when(F.col("ended_at").isNull(), F.col("last_at")).alias("last_at"), "reports"))
 
 
 def empty_episodes(feed: DataFrame) -> DataFrame:

@@ -62,3 +62,18 @@ def with_running_count(df: DataFrame, key: str, order: list[str], flag: Column,
     return (inner.join(offsets, [key, "_bucket"], "left")
             .withColumn(name, (F.col("_within") + F.col("_off")).cast("bigint"))
             .drop("_bucket", "_flag", "_within", "_off"))
+
+
+def with_running_max(df: DataFrame, key: str, order: list[str], value: Column, bucket: Column,
+                     name: str) -> DataFrame:
+    """Add ``name``: the greatest non-null ``value`` over the key's rows up to and including
+    this one (in ``order``).  ``value`` may be a struct, compared field by field."""
+    rows = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = rows.withColumn("_within", F.max("_v").over(w))
+    tops = rows.groupBy(key, "_bucket").agg(F.max("_v").alias("_top"))
+    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(key, "_bucket", F.max("_top").over(wb).alias("_carry"))
+    return (inner.join(carried, [key, "_bucket"], "left")
+            .withColumn(name, F.greatest(F.col("_within"), F.col("_carry")))
+            .drop("_bucket", "_v", "_within", "_carry"))
