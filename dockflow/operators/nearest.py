@@ -23,6 +23,12 @@ from dockflow.session import ensure_checkpoint_dir
 KINDS = ("devices", "docks", "route")
 
 
+def current_state(feed: DataFrame) -> DataFrame:
+    """Each station's current report from a raw feed, or the table itself when it is
+    already one row per station (the output of ``latest_availability``)."""
+    return reduce_to_latest(feed) if "event_id" in feed.columns else feed
+
+
 def located_active_stations(stations: DataFrame) -> DataFrame:
     """Active stations with a valid position: station_id, lon, lat."""
     return (stations.where((F.col("status") == F.lit(ACTIVE))
@@ -59,7 +65,7 @@ def _nearest_for_requests(requests: DataFrame, stations: DataFrame, feed: DataFr
                           k: int, count: str) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be a positive integer, got {k}")
-    targets = stations_with(stations, reduce_to_latest(feed), count)
+    targets = stations_with(stations, current_state(feed), count)
     queries = (unique_requests(requests).where(valid_point(F.col("lon"), F.col("lat")))
                .select("request_id", "lon", "lat"))
     found = _nearest(queries, targets, k, query_id="request_id", q_lon="lon", q_lat="lat")
@@ -69,7 +75,10 @@ def _nearest_for_requests(requests: DataFrame, stations: DataFrame, feed: DataFr
 
 def nearest_with_devices(requests: DataFrame, stations: DataFrame, feed: DataFrame,
                          k: int = 3) -> DataFrame:
-    """For every distinct request with a valid origin, the k nearest stations with a vehicle."""
+    """For every distinct request with a valid origin, the k nearest stations with a vehicle.
+
+    ``feed`` is the raw status feed or the current availability (``latest_availability``).
+    """
     return _nearest_for_requests(requests, stations, feed, k, "devices_available")
 
 
@@ -183,7 +192,7 @@ def answer_requests(requests: DataFrame, stations: DataFrame, feed: DataFrame,
         both = _nearest(queries, targets, "want", query_id="qid", q_lon="lon", q_lat="lat",
                         group="grp", pair_filter=_known_filter_by_group(feed, ok))
     else:
-        current = reduce_to_latest(feed)
+        current = current_state(feed)
         targets = (stations_with(stations, current, "devices_available").withColumn("grp", F.lit(1))
                    .unionByName(stations_with(stations, current, "docks_available").withColumn("grp", F.lit(2))))
         both = _nearest(queries, targets, "want", query_id="qid", q_lon="lon", q_lat="lat", group="grp")
@@ -199,7 +208,7 @@ def plan_routes(requests: DataFrame, stations: DataFrame, feed: DataFrame) -> Da
     free dock to the destination.  Legs are geodesic metres; a missing end makes the legs
     that need it, the total and the waypoints NULL.
     """
-    current = reduce_to_latest(feed)
+    current = current_state(feed)
     routes = unique_requests(requests).where(F.col("kind") == F.lit("route")).select(
         "request_id", "lon", "lat", "dest_lon", "dest_lat")
     origin_q = (routes.where(valid_point(F.col("lon"), F.col("lat")))
