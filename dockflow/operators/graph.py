@@ -51,7 +51,7 @@ def trip_network_components(trips: DataFrame, max_iterations: int = 1000) -> Dat
                                               F.col("label").alias("component"), "size")
 
 
-def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
                      max_iterations: int = 500) -> DataFrame:
     """PageRank of stations in the trip flow graph, edges weighted by trip counts.
 

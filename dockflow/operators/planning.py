@@ -66,19 +66,23 @@ def demand_hotspots(requests: DataFrame, stations: DataFrame, cell_metres: float
 
 
 def demand_forecast(trips: DataFrame, stations: DataFrame, history_days: int = 28,
-                    weekday_weeks: int = 8, weekday_weight: float = 0.5) -> DataFrame:
-    """Hourly departures per station for the day after the last trip day.
+                    weekday_weeks: int = 8, weekday_weight: float = 0.5,
+                    as_of: dt.date | None = None) -> DataFrame:
+    """Hourly departures per station for the day after ``as_of`` (default: the last trip day).
 
     For every start station seen in the last ``history_days`` days, the forecast for
     hour h of the next day blends the mean departures at hour h over those days with
     the mean at hour h on the same weekday over the last ``weekday_weeks`` weeks.  Means
-    count days without trips as zero.  Station names come from the list when known.
+    count days without trips as zero, and only trips up to ``as_of`` are used, so a past
+    day can be forecast and checked.  Station names come from the list when known.
     Columns: station_id, name, hour (UTC timestamp), forecast_departures.
     """
     t = (dedupe_trips(trips).where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull())
          .select(F.col("start_station").alias("station_id"), utc_day(F.col("start_time")).alias("day"),
                  hour_of_day(F.col("start_time")).alias("h")))
-    last_day = t.agg(F.max("day")).first()[0]
+    if as_of is not None:
+        t = t.where(F.col("day") <= F.lit(as_of))
+    last_day = as_of or t.agg(F.max("day")).first()[0]
     if last_day is None:
         return stations.select("station_id", "name").where(F.lit(False)).select(
             "station_id", "name", F.lit(None).cast("timestamp").alias("hour"),

@@ -63,3 +63,24 @@ def test_hotspots_are_ranked(spark, sf001):
 def test_hotspot_requests_are_really_underserved(spark, sf001, metres):
     out = planning.demand_hotspots(tb.requests(spark, sf001), tb.stations(spark, sf001), served_metres=metres)
     assert out.where(F.col("mean_nearest_m") <= metres).count() == 0
+
+
+def test_forecast_beats_a_flat_guess_on_a_held_out_day(spark, sf001):
+    import datetime as dt
+
+    from dockflow.functions.timecols import hour_of_day, utc_day
+
+    trips = tb.trips(spark, sf001)
+    last = trips.agg(F.max(utc_day(F.col("start_time")))).first()[0]
+    target = last - dt.timedelta(days=6)
+    fc = planning.demand_forecast(trips, tb.stations(spark, sf001), as_of=target - dt.timedelta(days=1))
+    actual = (trips.dropDuplicates(["trip_id"])
+              .where(F.col("start_station").isNotNull() & (utc_day(F.col("start_time")) == F.lit(target)))
+              .groupBy(F.col("start_station").alias("station_id"), hour_of_day(F.col("start_time")).alias("h"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    joined = (fc.withColumn("h", hour_of_day(F.col("hour")))
+              .join(actual, ["station_id", "h"], "left").fillna(0, ["n"]))
+    flat = joined.agg(F.avg("n")).first()[0]
+    err = joined.agg(F.avg(F.abs(F.col("forecast_departures") - F.col("n"))).alias("model"),
+                     F.avg(F.abs(F.lit(flat) - F.col("n"))).alias("flat")).first()
+    assert err.model < err.flat
