@@ -77,3 +77,20 @@ def test_refresh_is_idempotent_and_order_free(spark):
 
 def _keys(df):
     return sorted((r.station_id, r.event_id) for r in df.collect())
+
+
+def test_latest_runs_on_a_stream(spark, sf001, scratch):
+    from dockflow.sources import tables as tb
+    from dockflow.streaming.feed import FEED_SCHEMA
+
+    feed = tb.station_status(spark, sf001)
+    feed.repartition(4).write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(FEED_SCHEMA).parquet(f"{scratch}/feed")
+    query = (fd.latest_availability(stream).writeStream.outputMode("complete").format("memory")
+             .queryName("latest_stream_check").option("checkpointLocation", f"{scratch}/ckpt")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = spark.table("latest_stream_check")
+    batch = fd.latest_availability(feed)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
