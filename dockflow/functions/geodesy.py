@@ -303,8 +303,3 @@ def chord_for_metres(metres: float) -> float:
     """Largest unit-sphere chord of any pair whose geodesic is at most ``metres``."""
     angle = min(metres / MIN_RADIUS, math.pi)
     return 2.0 * math.sin(angle / 2.0)
-
-
-def metres_for_chord(chord: float) -> float:
-    """Smallest geodesic of any pair whose unit-sphere chord exceeds ``chord``."""
-    return MIN_RADIUS * 2.0 * math.asin(min(chord, 2.0) / 2.0)

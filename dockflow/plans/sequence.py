@@ -50,20 +50,6 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str],
     return out
 
 
-def with_running_count(df: DataFrame, key: str, order: list[str], flag: Column,
-                       bucket: Column, name: str) -> DataFrame:
-    """Add ``name``: how many earlier rows of the same key (in ``order``) have ``flag`` true."""
-    rows = df.withColumn("_bucket", bucket).withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = rows.withColumn("_within", F.coalesce(F.sum("_flag").over(w), F.lit(0)))
-    totals = rows.groupBy(key, "_bucket").agg(F.sum("_flag").alias("_n"))
-    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
-    return (inner.join(offsets, [key, "_bucket"], "left")
-            .withColumn(name, (F.col("_within") + F.col("_off")).cast("bigint"))
-            .drop("_bucket", "_flag", "_within", "_off"))
-
-
 def with_running_max(df: DataFrame, key: str, order: list[str], value: Column, bucket: Column,
                      name: str) -> DataFrame:
     """Add ``name``: the greatest non-null ``value`` over the key's rows up to and including

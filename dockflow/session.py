@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,12 +56,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared work folder for one run."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/dockflow-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used by Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
