@@ -7,6 +7,8 @@ Re-running a job on the same input leaves its tables unchanged.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def ingest_trips(spark: SparkSession, folder: str, table_path: str, quarantine_p
     """Load a folder of trip CSV files into a table partitioned by UTC start month.
 
     Bad rows (no trip_id or start_time, negative duration, end before start) go to the
-    quarantine with a reason.  Good rows are merged with what the table already holds
+    quarantine with a reason, in a sub-folder per source folder.  Good rows are merged with what the table already holds
     for the same months, each trip_id kept once, and only those months are rewritten
     (dynamic partition overwrite), so loading the same files again changes nothing.
     Returns the whole table.
@@ -92,7 +94,10 @@ def ingest_trips(spark: SparkSession, folder: str, table_path: str, quarantine_p
               .when(d < 0, F.lit("negative_duration"))
               .when(F.col("end_time") < F.col("start_time"), F.lit("ends_before_start")))
     checked = trips.withColumn("reason", reason).checkpoint()
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    # One quarantine folder per source: loading the same files again replaces it.
+    load = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+    (checked.where(F.col("reason").isNotNull()).write.mode("overwrite")
+     .parquet(f"{quarantine_path.rstrip('/')}/load={load}"))
     month = F.substring(F.col("_utc").cast("string"), 1, 7)
     good = (checked.where(F.col("reason").isNull()).drop("reason")
             .withColumn("_utc", F.date_from_unix_date(F.floor(F.unix_seconds("start_time") / 86400).cast("int")))
