@@ -20,3 +20,14 @@ def test_query_matches_reference_sql(spark, sf001, name):
 def test_matches_on_dirty_data(spark, data_dir, name):
     root = f"{data_dir.rstrip('/')}/odd"
     assert_same(getattr(batch, name)(spark, root), SQL[name], root)
+
+
+@pytest.mark.parametrize("name", ["station_flows_daily", "availability_hourly", "empty_minutes_daily",
+                                  "peak_hour_by_station"])
+def test_days_and_hours_are_utc_whatever_the_session_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(batch, name)(spark, sf001), SQL[name], sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
