@@ -1,0 +1,17 @@
+"""Tables written to the cluster's shared folder between the steps of an operator."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dockflow.session import new_run_dir
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return it as read from there.
+
+    Later steps then survive the loss of an executor without repeating the work before it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
