@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import bpe, exact_dedup, packing, sharding
+from dockflow.llm import bpe, exact_dedup, packing, quality_rules, sharding
+from dockflow.llm.work import saved
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +51,11 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard_by_size(records, 40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    docs = table(spark, root, "documents").select("doc_id", "lang", "source", "text")
+    measured = saved(quality_rules.measures(docs).drop("text"), "measures")
+    return quality_rules.judge(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
