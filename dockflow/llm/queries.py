@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import bpe, exact_dedup, packing, quality_rules, sharding
+from dockflow.llm import bpe, exact_dedup, language_model, packing, quality_model, quality_rules, sharding
 from dockflow.llm.work import saved
 
 
@@ -59,3 +59,24 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     measured = saved(quality_rules.measures(docs).drop("text"), "measures")
     return quality_rules.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def remainder(of: int) -> Column:
+    """The fold that a document belongs to: CRC-32 of its id's digits, modulo ``of``."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % of
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by a model fitted on the labels outside fold 2 of 4."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = quality_model.fit(docs, labels.where(remainder(4) != 2))
+    return quality_model.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", (remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, by a model of those outside fold 1 of 5 and by word counts."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return language_model.score(docs, remainder(5) != 1, vocabulary).select(
+        "doc_id", (remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
