@@ -4,7 +4,7 @@ Words (ASCII letters in lower case) are split into byte-level subwords, so the i
 for exactly one sequence of words.  The probability of an id is that of its class in context times
 its share of the class:
 
-* shares come from counts over the whole training corpus, made by Spark;
+* shares, given the id before it in the word, come from counts over the whole training corpus;
 * the context part is one causal attention head over the classes of the preceding ids, added to
   the classes' transition table.  It is trained in numpy on windows of a bounded sample.
 
@@ -34,6 +34,8 @@ from dockflow.llm.work import saved
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = b"\n"  # no word holds white space, so a line break can stand for the end of a text
 STRIDE, WIDTH, CLASSES, SINGLE = 32, 16, 256, 192
+BEFORE = 2_000  # ids that are told apart as the one before; the others count as one
+TRUST = 3.0  # weight of an id's overall share against counts after a given id
 CACHED_WORDS = 1_000_000
 
 
@@ -51,6 +53,7 @@ class Subwords(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.coder = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.size = len(ranks) + 1
+        self.starts = np.array([t[:1] == b" " for t in sorted(ranks, key=ranks.get)] + [True])
         self.end = np.int32(len(ranks)).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
@@ -72,12 +75,33 @@ def subwords(path: str) -> Subwords:
     return Subwords(path)
 
 
+@dataclass
+class Shares:
+    """Share of each id in its class, given the id before it in the word."""
+
+    starts: np.ndarray    # id -> whether it starts a word
+    kind: np.ndarray      # id -> class
+    whole: np.ndarray     # id -> share of its class in all places
+    group: np.ndarray     # id -> group as the id before; the last group stands for a word's start
+    pairs: np.ndarray     # sorted group * ids + id, of the pairs that occur
+    times: np.ndarray     # how often each of them does
+    total: np.ndarray     # (groups, CLASSES): how often a class follows a group
+
+    def logs(self, ids: np.ndarray) -> np.ndarray:
+        """Log share of each id; ``ids`` holds whole words."""
+        group = np.where(self.starts[ids], len(self.total) - 1, self.group[np.roll(ids, 1)])
+        wanted = group.astype(np.int64) * len(self.kind) + ids
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        times = np.where(self.pairs[at] == wanted, self.times[at], 0)
+        return np.log((times + TRUST * self.whole[ids]) / (self.total[group, self.kind[ids]] + TRUST))
+
+
 @dataclass
 class AttentionModel:
-    """Class of each id, its share there (log), and the tables of the context part."""
+    """Classes of ids, their shares there, and the tables of the context part."""
 
     kind: np.ndarray      # id -> class
-    share: np.ndarray     # id -> log of its share of the class
+    share: Shares
     step: np.ndarray      # (CLASSES + 1, CLASSES): log transition table; the last row starts a text
     query: np.ndarray     # (CLASSES + 1, WIDTH)
     key: np.ndarray
@@ -107,7 +131,8 @@ class AttentionModel:
 
     def log10(self, texts: list[np.ndarray], block: int = 64) -> np.ndarray:
         """Log10 probability of each text, given as its ids."""
-        total = np.array([self.share[t].sum(dtype=np.float64) for t in texts])
+        ends = np.cumsum([len(t) for t in texts])
+        total = np.add.reduceat(self.share.logs(np.concatenate(texts)), np.append(0, ends[:-1]))
         seen, real, wanted, used = windows([self.kind[t] for t in texts])
         owner = np.repeat(np.arange(len(texts)), [-(-len(t) // STRIDE) for t in texts])
         for at in range(0, len(seen), block):
@@ -161,12 +186,10 @@ def class_ids(counts: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     return kind
 
 
-def train(counts: np.ndarray, texts: list[np.ndarray], steps: int = 800, batch: int = 48) -> AttentionModel:
-    """Fit the context part on ``texts`` (ids) by Adam; ``counts`` are those of all ids in the corpus."""
+def train(share: Shares, mass: np.ndarray, texts: list[np.ndarray], steps: int = 800, batch: int = 48) -> AttentionModel:
+    """Fit the context part on ``texts`` (ids) by Adam; ``mass`` counts the classes in the corpus."""
     random = np.random.default_rng(0)
-    kind = class_ids(counts, texts)
-    mass = np.bincount(kind, counts + 0.5, CLASSES)
-    share = np.log((counts + 0.5) / mass[kind]).astype(np.float32)
+    kind = share.kind
     step = np.zeros((CLASSES + 1, CLASSES))
     for text in texts:
         k = kind[text]
@@ -229,24 +252,49 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def id_counts(counts: DataFrame, vocabulary: str) -> np.ndarray:
-    """How often each subword id occurs in the corpus, from its word counts."""
+def id_pairs(counts: DataFrame, vocabulary: str) -> DataFrame:
+    """How often each subword id follows another inside a word (-1: starts one), from word counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = subwords(vocabulary)
-        total = np.zeros(coder.size, np.int64)
         for batch in batches:
             ids = [np.frombuffer(coder[w], np.int32) for w in batch.column(0).to_pylist()]
-            times = np.repeat(np.asarray(batch.column(1)), [len(i) for i in ids])
             if ids:
-                total += np.bincount(np.concatenate(ids), times, coder.size).astype(np.int64)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
-
-    found = counts.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(subwords(vocabulary).size)
-    for row in found:  # at most one row for each id of the vocabulary
-        total[row.id] = row.n
-    return total
+                times = np.repeat(np.asarray(batch.column(1)), [len(i) for i in ids])
+                flat = np.concatenate(ids).astype(np.int64)
+                before = np.where(coder.starts[flat], -1, np.roll(flat, 1))
+                pairs, at = np.unique((before + 1) * coder.size + flat, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs // coder.size - 1), pa.array(pairs % coder.size),
+                     pa.array(np.bincount(at, times).astype(np.int64))], ["before", "id", "n"])
+
+    return (counts.mapInArrow(run, "before long, id long, n long")
+            .groupBy("before", "id").agg(F.sum("n").alias("n")))
+
+
+def corpus_shares(counts: DataFrame, vocabulary: str, texts: list[np.ndarray]) -> tuple[Shares, np.ndarray]:
+    """Classes of ids and their shares, and the count of each class, over the whole corpus."""
+    coder = subwords(vocabulary)
+    pairs = saved(id_pairs(counts, vocabulary), "id-pairs")
+    found = pairs.groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
+    total = np.full(coder.size, 0.5)
+    total[np.asarray(found["id"])] += np.asarray(found["n"])
+    kind = class_ids(total, texts)
+    mass = np.bincount(kind, total, CLASSES)
+    common = np.argsort(-total, kind="stable")[:BEFORE]
+    group = np.full(coder.size, len(common))
+    group[common] = np.arange(len(common))
+    own = F.col("before").isin(common.tolist()) | (F.col("before") < 0)
+    # At most BEFORE + 2 rows for each id of the vocabulary.
+    after = pairs.groupBy(F.when(own, F.col("before")).alias("before"), "id").agg(F.sum("n").alias("n")).toArrow()
+    before = np.asarray(after["before"].fill_null(-2))
+    ids, times = np.asarray(after["id"]), np.asarray(after["n"]).astype(np.float64)
+    groups = np.where(before == -1, len(common) + 1, np.where(before == -2, len(common), group[before]))
+    keys = groups * coder.size + ids
+    order = np.argsort(keys)
+    totals = np.zeros((len(common) + 2, CLASSES))
+    np.add.at(totals, (groups, kind[ids]), times)
+    return Shares(coder.starts, kind, total / mass[kind], group, np.append(keys[order], 1 << 62),
+                  np.append(times[order], 0), totals), mass
 
 
 def score(docs: DataFrame, training: Column, vocabulary: str, sample: int = 2_000, common: int = 200_000) -> DataFrame:
@@ -266,7 +314,7 @@ def score(docs: DataFrame, training: Column, vocabulary: str, sample: int = 2_00
     drawn = F.abs(F.xxhash64("doc_id") % 1_000_003) < 1_000_003 * sample / whole.texts
     texts = [subwords(vocabulary).ids(words_of(r.text))
              for r in learned.where(drawn).select("doc_id", "text").orderBy("doc_id").collect()]
-    model = spark.sparkContext.broadcast(train(id_counts(counts, vocabulary), texts))
+    model = spark.sparkContext.broadcast(train(*corpus_shares(counts, vocabulary, texts), texts))
     top = counts.orderBy(F.desc("n"), "word").limit(common).collect()
     known = spark.sparkContext.broadcast({bytes(r.word): r.n for r in top})
     base = whole.tokens + 0.5 * (whole.words + 1)

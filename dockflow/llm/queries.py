@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import bpe, exact_dedup, language_model, packing, quality_model, quality_rules, sharding
+from dockflow.llm import bpe, exact_dedup, language_model, main_text, packing, quality_model, quality_rules, sharding
 from dockflow.llm.work import saved
 
 
@@ -80,3 +80,10 @@ def score_texts(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return language_model.score(docs, remainder(5) != 1, vocabulary).select(
         "doc_id", (remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    model = main_text.train(main_text.labelled_pages())
+    return main_text.extract(table(spark, root, "pages").select("page_id", "url", "html"), model).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
