@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators.common import broadcast_if_small
-from dockflow.session import ensure_checkpoint_dir
+from dockflow.plans.components import connected_components
+from dockflow.session import ensure_checkpoint_dir, saved
 
 
 def _stations_in_trips(trips: DataFrame) -> DataFrame:
@@ -21,43 +22,27 @@ def _stations_in_trips(trips: DataFrame) -> DataFrame:
     return starts.union(ends).distinct()
 
 
-def trip_network_components(trips: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def trip_network_components(trips: DataFrame) -> DataFrame:
     """Connected components of the undirected station graph linked by trips.
 
     ``component`` is the smallest station id of the component, ``size`` its vertex count.
-    Labels start as the vertex's own id and take the smallest label among neighbours
-    until no label changes (at most the graph's diameter plus one rounds).
+    A station whose trips all return to it is a component of its own.
     """
-    spark = trips.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = trips.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()
-                       & (F.col("start_station") != F.col("end_station")))
-    pairs = both.select(F.col("start_station").alias("a"), F.col("end_station").alias("b"))
-    edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = _stations_in_trips(trips).select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        lab = broadcast_if_small(labels.select(F.col("id").alias("b"), F.col("label").alias("nl")))
-        offered = edges.join(lab, "b").groupBy("a").agg(F.min("nl").alias("offer"))
-        updated = (labels.join(offered, labels["id"] == offered["a"], "left")
-                   .select("id", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new") < F.col("label")).count()
-        labels = updated.select("id", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("station_id"),
-                                              F.col("label").alias("component"), "size")
+    pairs = trips.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()).select(
+        F.col("start_station").alias("a"), F.col("end_station").alias("b"))
+    alone = _stations_in_trips(trips).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    labels = saved(connected_components(pairs.distinct().union(alone)), "components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("station_id"), "component", "size")
 
 
-def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-                     max_iterations: int = 500) -> DataFrame:
+def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of stations in the trip flow graph, edges weighted by trip counts.
 
     Vertices: stations occurring as start or end.  w(a, b): distinct trips from a to b
     with a != b.  Dangling vertices (no outgoing weight) spread their rank evenly.
-    Iterates until the largest relative change of a rank is below ``tolerance``.
+    Iterates until the largest relative change of a rank is below ``tolerance``.  Changes
+    shrink at least by ``damping`` per iteration, so this always ends.
     """
     spark = trips.sparkSession
     ensure_checkpoint_dir(spark)
@@ -78,7 +63,7 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
                      F.lit(1.0 / n).alias("pr"))).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("pr")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    while True:
         src = broadcast_if_small(ranks.select(F.col("id").alias("a"), F.col("pr").alias("pa")))
         inflow = edges.join(src, "a").groupBy("b").agg(F.sum(F.col("p") * F.col("pa")).alias("inflow"))
         new = (ranks.join(inflow, ranks["id"] == inflow["b"], "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every dockflow job relies on.  AQE re-plans joins and coalesces small shuffle
 # partitions at run time, and splits skewed join partitions (one hub station can carry a
@@ -56,3 +56,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared work folder for one run."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/dockflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared work folder and return it as read from there.
+
+    Later steps then survive the loss of an executor without repeating the work before it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
