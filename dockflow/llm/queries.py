@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import bpe, exact_dedup, language_model, main_text, packing, quality_model, quality_rules, sharding
+from dockflow.llm import bpe, exact_dedup, language_model, main_text, near_dedup, packing, quality_model, quality_rules, sharding
 from dockflow.session import saved
 
 
@@ -87,3 +87,8 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     model = main_text.train(main_text.labelled_pages())
     return main_text.extract(table(spark, root, "pages").select("page_id", "url", "html"), model).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates of every document, and which of the class stays."""
+    return near_dedup.near_groups(table(spark, root, "documents"))
