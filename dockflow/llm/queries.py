@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import bpe, exact_dedup, language_model, main_text, near_dedup, packing, quality_model, quality_rules, sharding
+from dockflow.llm import bpe, exact_dedup, language_model, license_scan, main_text, near_dedup, packing, quality_model, quality_rules, sharding
 from dockflow.session import saved
 
 
@@ -92,3 +92,8 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of every document, and which of the class stays."""
     return near_dedup.near_groups(table(spark, root, "documents"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return license_scan.scan_licenses(table(spark, root, "documents"))
