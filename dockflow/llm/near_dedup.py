@@ -174,12 +174,15 @@ def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
 
 def links(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """Pairs (a, b) of rows of ``texts`` with a similarity of at least ``least`` that connect its groups."""
-    level = texts.select("row", "mass", F.lit(True).alias("open"), "bands", F.explode("bands").alias("key"))
-    found = None
+    level = saved(texts.select("row", "mass", F.lit(True).alias("open"), "bands", F.posexplode("bands").alias("band", "key")),
+                  "buckets")
+    # The text at the centre of a group agrees with most others; it makes the best pivot.
+    crowd = level.join(level.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("row").agg(F.sum("n").alias("crowd"))
+    level, found = level.join(crowd, "row"), None
     while True:
         level = saved(level, "buckets")
         sizes = level.groupBy("key").agg(
-            F.count("*").alias("n"), F.min(F.struct((~F.col("open")).alias("closed"), "row", "mass")).alias("pivot")).where("n > 1 and not pivot.closed")
+            F.count("*").alias("n"), F.max(F.struct("open", "crowd", "row", "mass")).alias("pivot")).where("n > 1 and pivot.open")
         sizes = saved(sizes.select("key", "n", F.col("pivot.row").alias("b"), F.col("pivot.mass").alias("mass_b")), "sizes")
         small = level.join(sizes.where(F.col("n") <= BLOCK).select("key"), "key")
         other = small.select("key", F.col("row").alias("b"), F.col("mass").alias("mass_b"))
@@ -194,14 +197,13 @@ def links(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
         # Distance from the pivot; where only the masses were compared, the least that it can be.
         apart = 1 - F.coalesce("similarity", F.least("mass", "mass_b") / F.greatest("mass", "mass_b"))
         placed = large.join(known.withColumnRenamed("a", "row"), ["row", "b"], "left").select(
-            "key", "row", "mass", "bands", apart.alias("apart"), (F.coalesce("similarity", F.lit(0.0)) < least).alias("open"))
+            "key", "row", "mass", "bands", "band", "crowd", apart.alias("apart"), (F.coalesce("similarity", F.lit(0.0)) < least).alias("open"))
         rest = placed.where("open").groupBy("key").agg(F.min("apart").alias("nearest"))
         if rest.isEmpty():
             return found
-        finer = F.explode(F.filter(F.transform("bands", lambda x: F.when(x != F.col("key"), F.xxhash64("key", x))),
-                                   lambda x: x.isNotNull()))
+        finer = F.posexplode(F.transform("bands", lambda x, i: F.when(i > F.col("band"), F.xxhash64("key", x))))
         level = (placed.join(rest, "key").where(F.col("open") | (F.col("apart") >= F.col("nearest") - (1 - least)))
-                 .select("row", "mass", "open", "bands", finer.alias("key")))
+                 .select("row", "mass", "open", "bands", "crowd", finer.alias("band", "key")).where("key is not null"))
 
 
 def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
