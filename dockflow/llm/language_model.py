@@ -20,7 +20,7 @@ import base64
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from dockflow.session import saved
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = b"\n"  # no word holds white space, so a line break can stand for the end of a text
-STRIDE, WIDTH, CLASSES, SINGLE = 32, 16, 256, 192
+STRIDE, WIDTH, CLASSES, SINGLE = 32, 16, 160, 112
 BEFORE = 2_000  # ids that are told apart as the one before; the others count as one
 TRUST = 3.0  # weight of an id's overall share against counts after a given id
 CACHED_WORDS = 1_000_000
@@ -120,9 +120,22 @@ class AttentionModel:
         weight /= weight.sum(axis=2, keepdims=True)
         return q, k, v, weight, weight @ v
 
+    @cached_property
+    def mask(self) -> np.ndarray:
+        """Bias by distance, lowered so that no exponential can overflow; later ids are out of sight."""
+        highest = (self.query @ self.key.T).max() / np.sqrt(WIDTH) + self.near.max()
+        distance = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
+        return np.where(distance >= 0, self.near[np.maximum(distance, 0)] + 40 - highest, -1e9).astype(np.float32)
+
     def class_logs(self, seen: np.ndarray, real: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Log probability of each wanted class in the later half of each window."""
-        context = self.attend(seen, real)[-1].reshape(-1, WIDTH)
+        weight = (self.query[seen[:, STRIDE:]] / np.float32(np.sqrt(WIDTH))) @ self.key[seen].transpose(0, 2, 1)
+        weight += self.mask
+        np.exp(weight, out=weight)
+        if not real.all():
+            weight *= real[:, None, :]
+        context = weight @ self.value[seen]
+        context = (context / weight.sum(axis=2, keepdims=True)).reshape(-1, WIDTH)
         scores = self.step[seen[:, STRIDE:].ravel()]
         scores += context @ self.out
         picked = scores[np.arange(len(scores)), wanted.ravel()]
@@ -315,8 +328,8 @@ def score(docs: DataFrame, training: Column, vocabulary: str, sample: int = 2_00
     texts = [subwords(vocabulary).ids(words_of(r.text))
              for r in learned.where(drawn).select("doc_id", "text").orderBy("doc_id").collect()]
     model = spark.sparkContext.broadcast(train(*corpus_shares(counts, vocabulary, texts), texts))
-    top = counts.orderBy(F.desc("n"), "word").limit(common).collect()
-    known = spark.sparkContext.broadcast({bytes(r.word): r.n for r in top})
+    top = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    known = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), top["n"].to_pylist())))
     base = whole.tokens + 0.5 * (whole.words + 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
