@@ -28,13 +28,16 @@ HALF_HOUR = 1800
 
 
 def empty_risk_examples(feed: DataFrame, stations: DataFrame, horizon_s: int = HALF_HOUR) -> DataFrame:
-    """One example per valid report with vehicles: features and ``label`` (1 when a report
-    of the same station within the next ``horizon_s`` seconds shows no vehicle)."""
+    """One example per valid report with vehicles: features and ``label``.
+
+    The label is 1 when a report of the same station within the next ``horizon_s`` seconds
+    shows no vehicle, 0 when those reports all show some, and null when there is none.
+    """
     dev = F.col("devices_available")
     ev = (distinct_events(feed).where(dev.isNotNull() & (dev >= 0))
           .select("station_id", "event_id", "reported_at", "devices_available", "docks_available"))
     secs = F.unix_seconds("reported_at")
-    seq = with_previous(ev, "station_id", ["reported_at", "event_id"], ["devices_available", "reported_at"],
+    seq = with_previous(ev, "station_id", ["reported_at", "event_id"], ["devices_available", "reported_at", "event_id"],
                         time_bucket(F.col("reported_at")))
     zeros = (ev.where(dev == 0).select("station_id", secs.alias("z"))
              .withColumn("zb", F.floor(F.col("z") / F.lit(horizon_s))))
@@ -49,10 +52,12 @@ def empty_risk_examples(feed: DataFrame, stations: DataFrame, horizon_s: int = H
              .join(zeros, ["station_id", "zb"])
              .where((F.col("z") > F.col("t")) & (F.col("z") <= F.col("t") + F.lit(horizon_s)))
              .select("event_id").distinct().withColumn("label", F.lit(1.0)))
+    followed = (seq.where(secs - F.unix_seconds("prev_reported_at") <= F.lit(horizon_s))
+                .select(F.col("prev_event_id").alias("event_id"), F.lit(0.0).alias("seen")))
     cap = stations.select("station_id", F.col("capacity").cast("double").alias("capacity"))
     change = F.coalesce(dev - F.col("prev_devices_available"), F.lit(0)).cast("double")
     since = F.coalesce((secs - F.unix_seconds("prev_reported_at")) / F.lit(60.0), F.lit(0.0))
-    return (cand.join(ahead, "event_id", "left").join(cap, "station_id", "left")
+    return (cand.join(ahead, "event_id", "left").join(followed, "event_id", "left").join(cap, "station_id", "left")
             .select("station_id", "event_id", "reported_at",
                     dev.cast("double").alias("devices"),
                     F.coalesce(F.col("docks_available"), F.lit(0)).cast("double").alias("docks"),
@@ -60,7 +65,7 @@ def empty_risk_examples(feed: DataFrame, stations: DataFrame, horizon_s: int = H
                     (dev / F.greatest(F.coalesce(F.col("capacity"), dev), F.lit(1.0))).alias("fill"),
                     hour_of_day(F.col("reported_at")).cast("double").alias("hour"),
                     change.alias("change"), since.alias("minutes_since_prev"),
-                    F.coalesce(F.col("label"), F.lit(0.0)).alias("label")))
+                    F.coalesce("label", "seen").alias("label")))
 
 
 def empty_risk_model(feed: DataFrame, stations: DataFrame, holdout_days: int = 14) -> DataFrame:
@@ -68,8 +73,8 @@ def empty_risk_model(feed: DataFrame, stations: DataFrame, holdout_days: int = 1
 
     Logistic regression on the report's vehicle and dock counts, fill ratio, capacity,
     hour of day (one-hot), the change since the previous report and the time since it.
-    Trains on reports older than the last ``holdout_days`` days and scores each
-    station's newest report.  Columns: station_id, reported_at, devices,
+    Trains on reports older than the last ``holdout_days`` days whose outcome is known, and
+    scores each station's newest report; one without vehicles has a probability of 1.  Columns: station_id, reported_at, devices,
     p_empty_30m, holdout_auc.
     """
     ensure_checkpoint_dir(feed.sparkSession)
@@ -80,8 +85,9 @@ def empty_risk_model(feed: DataFrame, stations: DataFrame, holdout_days: int = 1
                                F.lit(None).cast("double").alias("p_empty_30m"),
                                F.lit(None).cast("double").alias("holdout_auc"))
     split = cut - holdout_days * 86400
-    train = examples.where(F.unix_seconds("reported_at") <= F.lit(split))
-    test = examples.where(F.unix_seconds("reported_at") > F.lit(split))
+    known = examples.where(F.col("label").isNotNull())
+    train = known.where(F.unix_seconds("reported_at") <= F.lit(split))
+    test = known.where(F.unix_seconds("reported_at") > F.lit(split))
     hours = OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=["devices", "docks", "capacity", "fill", "change",
                                           "minutes_since_prev", "hour_vec"], outputCol="features")
@@ -89,12 +95,15 @@ def empty_risk_model(feed: DataFrame, stations: DataFrame, holdout_days: int = 1
     auc = None
     if test.where(F.col("label") == 1).limit(1).count() and test.where(F.col("label") == 0).limit(1).count():
         auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
-    latest = (examples.groupBy("station_id").agg(F.max(F.struct("reported_at", "event_id")).alias("m"))
-              .select("station_id", F.col("m.event_id").alias("event_id")))
-    scored = model.transform(examples.join(latest, ["station_id", "event_id"]))
-    return scored.select("station_id", "reported_at", "devices",
-                         _positive_probability().alias("p_empty_30m"),
-                         F.lit(auc).cast("double").alias("holdout_auc"))
+    latest = (distinct_events(feed).where(F.col("devices_available") >= 0).groupBy("station_id")
+              .agg(F.max(F.struct("reported_at", "event_id", "devices_available")).alias("m"))
+              .select("station_id", "m.*"))
+    risks = model.transform(examples.join(latest.select("event_id"), "event_id")).select(
+        "event_id", _positive_probability().alias("risk"))
+    return latest.join(risks, "event_id", "left").select(
+        "station_id", "reported_at", F.col("devices_available").cast("double").alias("devices"),
+        F.when(F.col("devices_available") == 0, F.lit(1.0)).otherwise(F.col("risk")).alias("p_empty_30m"),
+        F.lit(auc).cast("double").alias("holdout_auc"))
 
 
 def _positive_probability() -> F.Column:
@@ -103,10 +112,10 @@ def _positive_probability() -> F.Column:
 
 
 def duration_examples(trips: DataFrame) -> DataFrame:
-    """Distinct trips with a positive duration of at most a day and the model's inputs."""
+    """Distinct trips with a positive duration and the model's inputs."""
     d = F.col("duration")
     return (dedupe_trips(trips)
-            .where(positive_number(d) & (d <= 1440) & F.col("start_time").isNotNull())
+            .where(positive_number(d) & F.col("start_time").isNotNull())
             .select("trip_id", "start_time", "duration",
                     F.coalesce(F.col("start_station").cast("string"), F.lit("none")).alias("start"),
                     F.coalesce(F.col("end_station").cast("string"), F.lit("none")).alias("end"),

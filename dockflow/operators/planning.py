@@ -65,16 +65,26 @@ def demand_hotspots(requests: DataFrame, stations: DataFrame, cell_metres: float
                     "nearest_station"))
 
 
-def demand_forecast(trips: DataFrame, stations: DataFrame, history_days: int = 28,
-                    weekday_weeks: int = 8, weekday_weight: float = 0.5,
+def _fading(age: F.Column, half_life: float) -> F.Column:
+    """Weight of a day that lies ``age`` days back."""
+    return F.pow(F.lit(0.5), age / F.lit(half_life))
+
+
+def _fading_total(days: int, half_life: float, step: int = 1) -> float:
+    """Weight of every ``step``-th of the last ``days`` days together."""
+    return sum(0.5 ** (age / half_life) for age in range(step - 1, max(days, step), step))
+
+
+def demand_forecast(trips: DataFrame, stations: DataFrame, half_life: float = 14.0,
+                    weekday_half_life: float = 28.0, weekday_weight: float = 0.5,
                     as_of: dt.date | None = None) -> DataFrame:
     """Hourly departures per station for the day after ``as_of`` (default: the last trip day).
 
-    For every start station seen in the last ``history_days`` days, the forecast for
-    hour h of the next day blends the mean departures at hour h over those days with
-    the mean at hour h on the same weekday over the last ``weekday_weeks`` weeks.  Means
-    count days without trips as zero, and only trips up to ``as_of`` are used, so a past
-    day can be forecast and checked.  Station names come from the list when known.
+    The forecast for hour h of the next day blends the mean departures at hour h over all
+    past days with the mean over past days of the same weekday.  A day counts half as much
+    for every ``half_life`` (``weekday_half_life``) days that it lies back, and days without
+    trips count as zero.  Every listed station and every other start station gets 24 rows.
+    Only trips up to ``as_of`` are used, so a past day can be forecast and checked.
     Columns: station_id, name, hour (UTC timestamp), forecast_departures.
     """
     t = (dedupe_trips(trips).where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull())
@@ -82,24 +92,24 @@ def demand_forecast(trips: DataFrame, stations: DataFrame, history_days: int = 2
                  hour_of_day(F.col("start_time")).alias("h")))
     if as_of is not None:
         t = t.where(F.col("day") <= F.lit(as_of))
-    last_day = as_of or t.agg(F.max("day")).first()[0]
-    if last_day is None:
+    first_day, newest = t.agg(F.min("day"), F.max("day")).first()
+    last_day = as_of or newest
+    if first_day is None:
         return stations.select("station_id", "name").where(F.lit(False)).select(
             "station_id", "name", F.lit(None).cast("timestamp").alias("hour"),
             F.lit(None).cast("double").alias("forecast_departures"))
-    target = F.date_add(F.lit(last_day), 1)
-    recent = t.where(F.col("day") > F.date_sub(F.lit(last_day), history_days))
-    weekly = t.where((F.col("day") > F.date_sub(F.lit(last_day), 7 * weekday_weeks))
-                     & (F.dayofweek("day") == F.dayofweek(target)))
-    by_hour = recent.groupBy("station_id", "h").agg((F.count(F.lit(1)) / F.lit(float(history_days))).alias("m_all"))
-    by_weekday = weekly.groupBy("station_id", "h").agg(
-        (F.count(F.lit(1)) / F.lit(float(weekday_weeks))).alias("m_week"))
-    hours = recent.select("station_id").distinct().select(
+    days = (last_day - first_day).days + 1
+    age = F.datediff(F.lit(last_day), F.col("day"))
+    same = F.dayofweek("day") == F.dayofweek(F.date_add(F.lit(last_day), 1))
+    means = t.groupBy("station_id", "h").agg(
+        (F.sum(_fading(age, half_life)) / F.lit(_fading_total(days, half_life))).alias("m_all"),
+        (F.sum(F.when(same, _fading(age, weekday_half_life)).otherwise(0.0))
+         / F.lit(_fading_total(days, weekday_half_life, 7))).alias("m_week"))
+    hours = stations.select("station_id").union(t.select("station_id")).distinct().select(
         "station_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-    blended = (hours.join(by_hour, ["station_id", "h"], "left").join(by_weekday, ["station_id", "h"], "left")
-               .select("station_id", "h",
-                       (F.lit(1.0 - weekday_weight) * F.coalesce("m_all", F.lit(0.0))
-                        + F.lit(weekday_weight) * F.coalesce("m_week", F.lit(0.0))).alias("forecast_departures")))
+    blended = hours.join(means, ["station_id", "h"], "left").select(
+        "station_id", "h", (F.lit(1.0 - weekday_weight) * F.coalesce("m_all", F.lit(0.0))
+                            + F.lit(weekday_weight) * F.coalesce("m_week", F.lit(0.0))).alias("forecast_departures"))
     start = F.lit(((last_day - dt.date(1970, 1, 1)).days + 1) * 86400)
     return (blended.join(stations.select("station_id", "name"), "station_id", "left")
             .select("station_id", "name",
@@ -108,31 +118,34 @@ def demand_forecast(trips: DataFrame, stations: DataFrame, history_days: int = 2
 
 
 def rebalancing_plan(stations: DataFrame, feed: DataFrame, trips: DataFrame,
-                     history_days: int = 28, fill: float = 0.5, cell_metres: float = 3000.0) -> DataFrame:
+                     half_life: float = 14.0, fill: float = 0.5, cell_metres: float = 3000.0) -> DataFrame:
     """Truck moves for the next day from stations that will overflow to ones that will run dry.
 
     For every active located station with a capacity and a current report, the expected
     count tomorrow is its current vehicles plus its mean daily net flow (arrivals minus
-    departures) over the last ``history_days`` days.  Its surplus is that minus
-    ``fill`` x capacity, rounded to whole vehicles.  Within each cell of about
+    departures), in which a day counts half as much for every ``half_life`` days that it
+    lies back.  Its surplus is that minus ``fill`` x capacity, rounded to whole vehicles; a
+    station gives no more vehicles than it has and takes no more than it has free docks.  Within each cell of about
     ``cell_metres`` (trucks work locally), donors and receivers are lined up by size and
     matched by their cumulative surplus and deficit, the classic greedy transport
     heuristic; a move is the overlap of a donor's and a receiver's interval.
     Columns: from_station, to_station, vehicles, distance_m.
     """
-    cur = reduce_to_latest(feed).select("station_id", "devices_available")
+    cur = reduce_to_latest(feed).select("station_id", "devices_available", "docks_available")
     t = dedupe_trips(trips)
-    last_day = t.agg(F.max(utc_day(F.col("start_time")))).first()[0]
+    first_day, last_day = t.agg(F.min(utc_day(F.col("start_time"))), F.max(utc_day(F.col("start_time")))).first()
     flows = None
     if last_day is not None:
-        since = F.date_sub(F.lit(last_day), history_days)
-        dep = (t.where(F.col("start_station").isNotNull() & (utc_day(F.col("start_time")) > since))
-               .groupBy(F.col("start_station").alias("station_id")).agg(F.count(F.lit(1)).alias("dep")))
-        arr = (t.where(F.col("end_station").isNotNull() & (utc_day(F.col("end_time")) > since))
-               .groupBy(F.col("end_station").alias("station_id")).agg(F.count(F.lit(1)).alias("arr")))
-        flows = dep.join(arr, "station_id", "full").select(
-            "station_id", ((F.coalesce("arr", F.lit(0)) - F.coalesce("dep", F.lit(0)))
-                           / F.lit(float(history_days))).alias("net"))
+        def weighted(station: str, time: str, name: str) -> DataFrame:
+            day = utc_day(F.col(time))
+            age = F.greatest(F.datediff(F.lit(last_day), day), F.lit(0))
+            return (t.where(F.col(station).isNotNull() & day.isNotNull()).groupBy(F.col(station).alias("station_id"))
+                    .agg(F.sum(_fading(age, half_life)).alias(name)))
+
+        total = _fading_total((last_day - first_day).days + 1, half_life)
+        flows = weighted("start_station", "start_time", "dep").join(
+            weighted("end_station", "end_time", "arr"), "station_id", "full").select(
+            "station_id", ((F.coalesce("arr", F.lit(0.0)) - F.coalesce("dep", F.lit(0.0))) / F.lit(total)).alias("net"))
     base = (stations.where((F.col("status") == "Active") & valid_point(F.col("lon"), F.col("lat"))
                            & (F.col("capacity") > 0))
             .select("station_id", "lon", "lat", "capacity")
@@ -143,6 +156,8 @@ def rebalancing_plan(stations: DataFrame, feed: DataFrame, trips: DataFrame,
         base = base.withColumn("net", F.lit(0.0))
     surplus = F.round(F.col("devices_available") + F.coalesce(F.col("net"), F.lit(0.0))
                       - F.lit(fill) * F.col("capacity")).cast("long")
+    free = F.greatest(F.coalesce("docks_available", F.lit(0)), F.lit(0)).cast("long")
+    surplus = F.greatest(F.least(surplus, F.col("devices_available").cast("long")), -free)
     sized = base.select("station_id", "lon", "lat", surplus.alias("surplus"),
                         *_cell_cols("lon", "lat", cell_metres))
     cell = ["_cx", "_cy", "_cz"]

@@ -155,3 +155,10 @@ def test_radius_join_matches_all_pairs(spark, sf001):
     expected = [(a, c) for a, b, c, d in _brute(reqs, s, len(s)) if d <= 500]
     got = sorted((r.request_id, r.station_id) for r in nr.stations_within_radius(rq, st, 500).collect())
     assert got == sorted(expected)
+
+
+def test_routes_without_any_eligible_station_have_null_legs(spark, sf001):
+    routes = nr.plan_routes(tb.requests(spark, sf001), tb.stations(spark, sf001).where("false"),
+                            tb.station_status(spark, sf001))
+    assert routes.count() > 0
+    assert routes.where("pickup_id is not null or total_m is not null or waypoints is not null").count() == 0

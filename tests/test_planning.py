@@ -4,13 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators import models, planning
+from dockflow.operators.feed import reduce_to_latest
 from dockflow.sources import tables as tb
 
 
 def test_duration_model_beats_the_median(spark, sf001):
     out = models.trip_duration_model(tb.trips(spark, sf001))
     row = out.select("holdout_mae", "baseline_mae").first()
-    assert out.count() > 0
+    trips = tb.trips(spark, sf001).where("duration > 0 and not isnan(duration) and start_time is not null")
+    last = trips.agg(F.max("start_time")).first()[0]
+    late = trips.where(F.unix_seconds("start_time") > F.unix_seconds(F.lit(last)) - 14 * 86400)
+    assert out.count() == late.select("trip_id").distinct().count()
     assert row.holdout_mae < row.baseline_mae
 
 
@@ -35,13 +39,14 @@ def test_risk_labels_look_ahead_thirty_minutes(spark):
        "is_returning boolean")
     stations = spark.createDataFrame([(9, 8)], "station_id long, capacity int")
     labels = {r.event_id: r.label for r in models.empty_risk_examples(feed, stations).collect()}
-    assert labels == {1: 1.0, 3: 0.0}
+    assert labels == {1: 1.0, 3: None}  # no report tells what became of the third
 
 
 def test_forecast_covers_24_hours_per_station(spark, sf001):
     out = planning.demand_forecast(tb.trips(spark, sf001), tb.stations(spark, sf001))
     per = out.groupBy("station_id").agg(F.count(F.lit(1)).alias("n")).collect()
     assert per and all(r.n == 24 for r in per)
+    assert tb.stations(spark, sf001).join(out, "station_id", "left_anti").count() == 0
     assert out.where("forecast_departures < 0").count() == 0
 
 
@@ -49,6 +54,11 @@ def test_rebalancing_moves_stay_within_surplus(spark, sf001):
     moves = planning.rebalancing_plan(tb.stations(spark, sf001), tb.station_status(spark, sf001),
                                       tb.trips(spark, sf001))
     assert moves.where("vehicles <= 0 OR from_station = to_station").count() == 0
+    now = reduce_to_latest(tb.station_status(spark, sf001))
+    given = moves.groupBy(F.col("from_station").alias("station_id")).agg(F.sum("vehicles").alias("n"))
+    taken = moves.groupBy(F.col("to_station").alias("station_id")).agg(F.sum("vehicles").alias("n"))
+    assert given.join(now, "station_id").where("n > devices_available").count() == 0
+    assert taken.join(now, "station_id").where("n > docks_available").count() == 0
 
 
 def test_hotspots_are_ranked(spark, sf001):
