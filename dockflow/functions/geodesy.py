@@ -10,7 +10,7 @@ Two implementations give the same numbers:
 * :func:`geodesic` (the default) is an Arrow-batched pandas UDF that iterates whole
   column batches with NumPy, shrinking each round to the pairs that still move.  Spark
   has no loop construct that compiles to JVM code, and an iteration written with
-  higher-order functions is interpreted expression by expression, about twenty times
+  higher-order functions is interpreted expression by expression, several times
   slower than this kernel on the same cores.
 * :func:`geodesic_expr` is the same method as a pure Spark expression: a fold with
   ``aggregate`` whose state carries the per-row invariants.  It needs no Python worker
