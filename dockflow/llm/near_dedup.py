@@ -153,6 +153,9 @@ def sketches(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """Weighted Jaccard similarity of each pair (a, b) of rows of ``texts``."""
     shared = pairs.sparkSession.sparkContext.broadcast(idf)
+    pairs = saved(pairs, "pairs")
+    paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "paired")
+    texts = texts.join(paired, "row", "left_semi")  # the shingles of other texts need not move
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def weighed(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +175,13 @@ def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
             .mapInArrow(run, "a long, b long, similarity double"))
 
 
-def links(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Pairs (a, b) of rows of ``texts`` with a similarity of at least ``least`` that connect its groups."""
-    level = saved(texts.select("row", "mass", F.lit(True).alias("open"), "bands", F.posexplode("bands").alias("band", "key")),
+def links(texts: DataFrame, chosen: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """Pairs (a, b) of the ``chosen`` rows of ``texts`` that connect their groups.
+
+    The two texts of a pair have a similarity of at least ``least``.
+    """
+    signatures = saved(texts.select("row", "mass", "bands").join(chosen, "row"), "signatures")
+    level = saved(signatures.select("row", "mass", F.lit(True).alias("open"), F.posexplode("bands").alias("band", "key")),
                   "buckets")
     # The text at the centre of a group agrees with most others; it makes the best pivot.
     crowd = level.join(level.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("row").agg(F.sum("n").alias("crowd"))
@@ -196,14 +203,14 @@ def links(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
 
         # Distance from the pivot; where only the masses were compared, the least that it can be.
         apart = 1 - F.coalesce("similarity", F.least("mass", "mass_b") / F.greatest("mass", "mass_b"))
-        placed = large.join(known.withColumnRenamed("a", "row"), ["row", "b"], "left").select(
-            "key", "row", "mass", "bands", "band", "crowd", apart.alias("apart"), (F.coalesce("similarity", F.lit(0.0)) < least).alias("open"))
+        placed = saved(large.join(known.withColumnRenamed("a", "row"), ["row", "b"], "left").select(
+            "key", "row", "band", "crowd", apart.alias("apart"), (F.coalesce("similarity", F.lit(0.0)) < least).alias("open")), "placed")
         rest = placed.where("open").groupBy("key").agg(F.min("apart").alias("nearest"))
         if rest.isEmpty():
             return found
         finer = F.posexplode(F.transform("bands", lambda x, i: F.when(i > F.col("band"), F.xxhash64("key", x))))
         level = (placed.join(rest, "key").where(F.col("open") | (F.col("apart") >= F.col("nearest") - (1 - least)))
-                 .select("row", "mass", "open", "bands", "crowd", finer.alias("band", "key")).where("key is not null"))
+                 .join(signatures, "row").select("row", "mass", "open", "crowd", finer.alias("band", "key")).where("key is not null"))
 
 
 def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -219,7 +226,7 @@ def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = rows.groupBy("digest").agg(F.min("row").alias("first"))
     members = saved(rows.select("row", "doc_id", "digest").join(texts, "digest").drop("digest"), "members")
     alone = members.where("row = first").select("row")
-    found = links(rows.join(alone, "row"), idf, least)
+    found = links(rows, alone, idf, least)
     classes = connected_components(found).withColumnRenamed("node", "first")
     placed = saved(members.join(classes, "first", "left").select(
         "doc_id", "row", F.coalesce("component", "first").alias("class")), "classes")

@@ -27,6 +27,15 @@ def numbered(docs: DataFrame, label: str) -> DataFrame:
                              F.struct(*(docs[c] for c in docs.columns)).alias("_whole")), label)
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` (see ``numbered``) whose number is not in ``dropped``.
+
+    The numbers are saved first: Spark then knows their size when it plans the join, and moves the
+    documents only if there are too many numbers to broadcast.
+    """
+    return rows.join(saved(dropped, "dropped"), "_row", "left_anti").select("_whole.*")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the adaptive quality rules reject."""
     measured = saved(quality_rules.measures(hidden(docs).drop("doc_id")).drop("text"), "measured")
@@ -44,15 +53,14 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Da
     """Keep one document of each text."""
     rows = numbered(docs, "numbered")
     dropped = exact_dedup.exact_groups(rows.select("_whole.doc_id", "_row", "_whole.text")).where("not kept")
-    return rows.join(dropped.select("_row"), "_row", "left_anti").select("_whole.*")
+    return without(rows, dropped.select("_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
     rows = numbered(docs, "numbered")
     groups = near_dedup.near_groups(rows.select(F.struct("_whole.doc_id", "_row").alias("doc_id"), "_whole.text"))
-    dropped = groups.where("not kept").select("doc_id._row")
-    return rows.join(dropped, "_row", "left_anti").select("_whole.*")
+    return without(rows, groups.where("not kept").select("doc_id._row"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
