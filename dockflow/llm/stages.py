@@ -1,11 +1,12 @@
 """Stages of the corpus pipeline: functions of (spark, docs, root) that return what they keep.
 
-``docs`` has the columns of the table ``documents``; further columns stay as they are.  Stages that
-need rows told apart number them first, so repeated rows and null ids do no harm.
+``docs`` has the columns of the table ``documents``; further columns stay as they are.  Stages tell
+rows apart by their place in the files that hold them, so repeated rows and null ids do no harm.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +17,35 @@ from dockflow.session import saved
 LEAST_QUALITY = 0.7
 
 
-def hidden(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, next to a struct ``_whole`` of all columns, whatever their names."""
-    return docs.select("doc_id", "text", "lang", "source", F.struct(*(docs[c] for c in docs.columns)).alias("_whole"))
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` as a struct ``_whole``, whatever its columns, with the file and place of each row in ``_row``.
 
-
-def numbered(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` saved as ``_whole`` with a number for each row in ``_row``."""
-    return saved(docs.select(F.monotonically_increasing_id().alias("_row"),
-                             F.struct(*(docs[c] for c in docs.columns)).alias("_whole")), label)
+    So rows can be told apart without a numbered copy of the whole texts.  Only documents that do
+    not come from files are written first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = saved(docs, "documents")
+        place = docs.metadataColumn("_metadata")
+    return docs.select(F.struct(place["file_path"].alias("file"), place["row_index"].alias("index")).alias("_row"),
+                       F.struct(*(docs[c] for c in docs.columns)).alias("_whole"))
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of ``rows`` (see ``numbered``) whose number is not in ``dropped``.
+    """The documents of ``rows`` (see ``placed``) whose place is not in ``dropped``.
 
-    The numbers are saved first: Spark then knows their size when it plans the join, and moves the
-    documents only if there are too many numbers to broadcast.
+    The places are saved first: Spark then knows their size when it plans the join, and moves the
+    documents only if there are too many places to broadcast.
     """
     return rows.join(saved(dropped, "dropped"), "_row", "left_anti").select("_whole.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the adaptive quality rules reject."""
-    measured = saved(quality_rules.measures(hidden(docs).drop("doc_id")).drop("text"), "measured")
-    return quality_rules.judge(measured).where("kept").select("_whole.*")
+    rows = placed(docs)
+    measured = quality_rules.measures(rows.select("_row", "_whole.lang", "_whole.source", "_whole.text")).drop("text")
+    return without(rows, quality_rules.judge(saved(measured, "measured")).where("not kept").select("_row"))
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,14 +57,14 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each text."""
-    rows = numbered(docs, "numbered")
+    rows = placed(docs)
     dropped = exact_dedup.exact_groups(rows.select("_whole.doc_id", "_row", "_whole.text")).where("not kept")
     return without(rows, dropped.select("_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
-    rows = numbered(docs, "numbered")
+    rows = placed(docs)
     groups = near_dedup.near_groups(rows.select(F.struct("_whole.doc_id", "_row").alias("doc_id"), "_whole.text"))
     return without(rows, groups.where("not kept").select("doc_id._row"))
 
