@@ -20,7 +20,10 @@ from dockflow.plans.sequence import time_bucket, with_previous
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """One row per ``trip_id``; repeated exports of a trip are identical, so any copy serves."""
+    """One row per ``trip_id``; repeated exports of a trip are identical, so any copy serves.
+
+    For the same reason filters come before this step, where they reach the file scan.
+    """
     return once_per_key(trips, "trip_id")
 
 
@@ -41,16 +44,12 @@ def _mean_positive_duration() -> F.Column:
 
 def station_flows_daily(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and net flow (arrivals - departures) per station and UTC day."""
-    t = dedupe_trips(trips)
-    departures = (t.where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull())
-                  .select(F.col("start_station").alias("station_id"),
-                          utc_day(F.col("start_time")).alias("day"),
-                          F.lit(1).alias("dep"), F.lit(0).alias("arr")))
-    arrivals = (t.where(F.col("end_station").isNotNull() & F.col("end_time").isNotNull())
-                .select(F.col("end_station").alias("station_id"),
-                        utc_day(F.col("end_time")).alias("day"),
-                        F.lit(0).alias("dep"), F.lit(1).alias("arr")))
-    return (departures.unionByName(arrivals)
+    end = lambda which, departures, arrivals: F.struct(
+        F.col(f"{which}_station").alias("station_id"), F.col(f"{which}_time").alias("time"),
+        F.lit(departures).alias("dep"), F.lit(arrivals).alias("arr"))
+    return (dedupe_trips(trips).select(F.inline(F.array(end("start", 1, 0), end("end", 0, 1))))
+            .where(F.col("station_id").isNotNull() & F.col("time").isNotNull())
+            .withColumn("day", utc_day(F.col("time")))
             .groupBy("station_id", "day")
             .agg(F.sum("dep").cast("bigint").alias("departures"),
                  F.sum("arr").cast("bigint").alias("arrivals"))
@@ -59,8 +58,7 @@ def station_flows_daily(trips: DataFrame) -> DataFrame:
 
 def od_matrix(trips: DataFrame) -> DataFrame:
     """Trip count and mean positive duration per (start_station, end_station) pair."""
-    return (dedupe_trips(trips)
-            .where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull())
+    return (dedupe_trips(trips.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()))
             .groupBy("start_station", "end_station")
             .agg(F.count(F.lit(1)).alias("trips"), _mean_positive_duration().alias("mean_duration")))
 
@@ -71,9 +69,8 @@ def top_routes(trips: DataFrame, n: int = 10) -> DataFrame:
     Ties are broken by start_station then end_station.  Spark plans ``orderBy().limit()``
     as a top-k that keeps ``n`` rows per task, never a global sort.
     """
-    counts = (dedupe_trips(trips)
-              .where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()
-                     & (F.col("start_station") != F.col("end_station")))
+    counts = (dedupe_trips(trips.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()
+                        & (F.col("start_station") != F.col("end_station"))))
               .groupBy("start_station", "end_station")
               .agg(F.count(F.lit(1)).alias("trips")))
     order = [F.col("trips").desc(), F.col("start_station"), F.col("end_station")]
@@ -118,8 +115,7 @@ def pass_type(c: F.Column) -> F.Column:
 
 def duration_by_passholder(trips: DataFrame) -> DataFrame:
     """Trip count and mean positive duration per normalised pass type and vehicle type."""
-    return (dedupe_trips(trips)
-            .where(F.col("passholder_type").isNotNull() & F.col("bike_type").isNotNull())
+    return (dedupe_trips(trips.where(F.col("passholder_type").isNotNull() & F.col("bike_type").isNotNull()))
             .withColumn("pass_type", pass_type(F.col("passholder_type")))
             .groupBy("pass_type", "bike_type")
             .agg(F.count(F.lit(1)).alias("trips"), _mean_positive_duration().alias("mean_duration")))
@@ -147,7 +143,7 @@ def hourly_demand_rollup(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures by start-station region and UTC hour, with region subtotals and a total."""
     regions = broadcast_if_small(stations.where(F.col("region").isNotNull())
                                  .select(F.col("station_id").alias("start_station"), "region"))
-    return (dedupe_trips(trips).where(F.col("start_time").isNotNull())
+    return (dedupe_trips(trips.where(F.col("start_time").isNotNull()))
             .select("start_station", hour_of_day(F.col("start_time")).alias("hour_of_day"))
             .join(regions, "start_station")
             .rollup("region", "hour_of_day")
@@ -156,7 +152,7 @@ def hourly_demand_rollup(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def departures_per_station(trips: DataFrame) -> DataFrame:
     """``station_id, departures``: distinct trips per non-null start station."""
-    return (dedupe_trips(trips).where(F.col("start_station").isNotNull())
+    return (dedupe_trips(trips.where(F.col("start_station").isNotNull()))
             .groupBy(F.col("start_station").alias("station_id"))
             .agg(F.count(F.lit(1)).alias("departures")))
 
@@ -183,8 +179,7 @@ def station_rank_in_region(stations: DataFrame, trips: DataFrame) -> DataFrame:
 
 def peak_hour_by_station(trips: DataFrame) -> DataFrame:
     """Busiest UTC hour of day per start station (earliest on ties) and its share."""
-    hourly = (dedupe_trips(trips)
-              .where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull())
+    hourly = (dedupe_trips(trips.where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull()))
               .groupBy("start_station", hour_of_day(F.col("start_time")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("n")))
     best = F.max(F.struct(F.col("n"), (-F.col("hour")).alias("neg_hour")))
@@ -198,8 +193,7 @@ def peak_hour_by_station(trips: DataFrame) -> DataFrame:
 
 def round_trip_share(trips: DataFrame) -> DataFrame:
     """Per start station: trips with both ends known, those returning to it, and the share."""
-    return (dedupe_trips(trips)
-            .where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull())
+    return (dedupe_trips(trips.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()))
             .groupBy("start_station")
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count_if(F.col("start_station") == F.col("end_station")).cast("bigint")
@@ -212,7 +206,7 @@ def duration_histogram(trips: DataFrame, width: int = 5, last_bin: int = 120) ->
     d = F.col("duration")
     bin_start = F.when(d >= F.lit(float(last_bin)), F.lit(last_bin)).otherwise(
         (F.floor(d / F.lit(float(width))) * F.lit(width)).cast("int"))
-    return (dedupe_trips(trips).where(positive_number(d))
+    return (dedupe_trips(trips.where(positive_number(d)))
             .groupBy(bin_start.cast("int").alias("bin_start"))
             .agg(F.count(F.lit(1)).alias("trips")))
 
@@ -226,10 +220,9 @@ def station_utilisation(stations: DataFrame, trips: DataFrame,
                         end: dt.datetime = QUARTER_END) -> DataFrame:
     """Departures per dock per day over [start, end) for every station with capacity > 0."""
     days = (end - start).total_seconds() / 86400.0
-    t0, t1 = int(start.timestamp()), int(end.timestamp())
-    secs = F.unix_seconds(F.col("start_time"))
-    in_period = (dedupe_trips(trips)
-                 .where(F.col("start_station").isNotNull() & (secs >= F.lit(t0)) & (secs < F.lit(t1))))
+    t0, t1 = (F.timestamp_seconds(F.lit(int(t.timestamp()))) for t in (start, end))
+    began = F.col("start_time")
+    in_period = (dedupe_trips(trips.where(F.col("start_station").isNotNull() & (began >= t0) & (began < t1))))
     departures = in_period.groupBy(F.col("start_station").alias("station_id")).agg(
         F.count(F.lit(1)).alias("departures"))
     return (stations.where(F.col("capacity") > 0).select("station_id", "capacity")
@@ -243,8 +236,7 @@ def station_utilisation(stations: DataFrame, trips: DataFrame,
 def bike_daily_usage(trips: DataFrame) -> DataFrame:
     """Trips, riding minutes and first and last start per vehicle and UTC day."""
     d = F.col("duration")
-    return (dedupe_trips(trips)
-            .where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull())
+    return (dedupe_trips(trips.where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull()))
             .groupBy("bike_id", utc_day(F.col("start_time")).alias("day"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.coalesce(F.sum(F.when(positive_number(d), d)), F.lit(0.0)).alias("ride_minutes"),
@@ -258,8 +250,7 @@ def _consecutive_trips(trips: DataFrame) -> DataFrame:
     Uses the bucketed series helper (per vehicle and UTC day, bridged across days), so a
     vehicle with a very long history is not one window partition.
     """
-    t = (dedupe_trips(trips)
-         .where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull())
+    t = (dedupe_trips(trips.where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull()))
          .select("bike_id", "trip_id", "start_time", "end_time", "start_station", "end_station"))
     seq = with_previous(t, "bike_id", ["start_time", "trip_id"], ["trip_id", "end_time", "end_station"],
                         time_bucket(F.col("start_time")))
@@ -336,7 +327,7 @@ def duration_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     d = F.col("duration")
     q = F.percentile_approx(d, [0.5, 0.9, 0.99], accuracy)
-    return (dedupe_trips(trips).where(F.col("bike_type").isNotNull() & positive_number(d))
+    return (dedupe_trips(trips.where(F.col("bike_type").isNotNull() & positive_number(d)))
             .groupBy("bike_type")
             .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
             .select("bike_type", "trips", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -361,8 +352,7 @@ def route_heavy_hitters_approx(trips: DataFrame, share: float = 0.01) -> DataFra
     Pair counts are computed exactly with a partially aggregated group-by (pairs are far
     fewer than trips); the total is a single scalar aggregate.
     """
-    t = (dedupe_trips(trips)
-         .where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()))
+    t = (dedupe_trips(trips.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull())))
     counts = t.groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("trips"))
     total = counts.agg(F.sum("trips")).first()[0] or 0
     return counts.where(F.col("trips") >= F.lit(share * total))

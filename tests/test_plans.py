@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import nearest as nr
 from dockflow.operators.distances import geodesic_distances
+from dockflow.operators import trips as tr
 from dockflow.operators.feed import latest_availability
 from dockflow.plans import spatial
 from dockflow.sources import tables as tb
@@ -52,3 +53,13 @@ def test_search_accepts_current_availability(spark, sf001):
     a = nr.nearest_with_devices(rq, st, fd, 2).collect()
     b = nr.nearest_with_devices(rq, st, latest_availability(fd), 2).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_daily_flows_read_the_trip_log_once(spark, sf001):
+    assert _plan(tr.station_flows_daily(tb.trips(spark, sf001))).count("Scan parquet") == 2  # the tree and its details
+
+
+def test_trip_filters_reach_the_scan(spark, sf001):
+    stations, trips = tb.stations(spark, sf001), tb.trips(spark, sf001)
+    assert "IsNotNull(start_station), IsNotNull(end_station)" in _plan(tr.od_matrix(trips))
+    assert "GreaterThanOrEqual(start_time," in _plan(tr.station_utilisation(stations, trips))
