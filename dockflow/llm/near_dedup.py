@@ -10,8 +10,9 @@
 Copies with equal word sequences are represented by one of them.  In a band's bucket of more than
 ``BLOCK`` texts, all are compared with one pivot only: texts similar to it are connected through it.
 Those that are not, and the texts which the triangle inequality does not rule out as their partners,
-go on to finer buckets, made with one more band.  So a group of any size costs about as many
-comparisons as it has members.
+are left over.  An exact join finds every similar pair among them that is not connected yet: two
+similar texts must share one of their rarest shingles, so texts that have only a common passage do
+not meet.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from dockflow.plans.components import connected_components
 from dockflow.session import saved
 
 WORDS, BANDS, ROWS, BLOCK = 5, 14, 4, 8
-BUCKET_BITS = 18
+BUCKET_BITS, COUNT_BITS = 18, 22
+MASS_STEP = 0.05  # width of the classes of total weight, as a difference of logarithms
+SLACK = 1 - 1e-6  # bounds are lowered by rounding errors
 LEAST_WEIGHT, RARE = 0.75, 0.01  # a shingle in more than RARE of all documents weighs less, down to LEAST_WEIGHT
 _random = np.random.default_rng(7)
 SEEDS = _random.integers(0, 1 << 63, BANDS * ROWS, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -175,42 +178,114 @@ def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
             .mapInArrow(run, "a long, b long, similarity double"))
 
 
+def holders(texts: DataFrame) -> np.ndarray:
+    """How many ``texts`` have shingles in each of a fixed number of hash buckets."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                total[np.unique(np.frombuffer(packed, np.uint32) >> np.uint32(32 - COUNT_BITS))] += 1
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], ["bucket", "n"])
+
+    found = texts.select("shingles").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << COUNT_BITS, np.int64)
+    total[np.asarray(found["bucket"])] = np.asarray(found["n"])
+    return total
+
+
+def rare_keys(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """Keys of the rarest shingles of ``texts`` (row, team, size, shingles).
+
+    Of two similar texts, the lighter one has a key with ``light`` that the other has without it:
+    the first shingle that they share, in order of rarity, and the lighter one's class of weight.
+    ``rest`` is the weight of a text from that shingle on.  Texts of weights v and w have in common
+    at least ``least / (1 + least) * (v + w)``, so no shingle after which less is left can be the first.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((idf, holders(texts)))
+    part = least / (1 + least) * SLACK
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf, held = shared.value
+        for batch in small_batches(batches, 200):
+            at, keys, light, mass, rest = [], [], [], [], []
+            for i, packed in enumerate(batch.column(3).to_pylist()):
+                own, weight = weights(np.frombuffer(packed, np.uint32).astype(np.uint64) << np.uint64(32), idf)
+                order = np.lexsort((own, held[own >> np.uint64(64 - COUNT_BITS)]))
+                own, left = own[order], np.cumsum(weight[order][::-1], dtype=np.float64)[::-1]
+                if not len(own):
+                    continue
+                whole = left[0]
+                lowest, highest = (int(np.floor(np.log(x) / MASS_STEP)) for x in (least * whole * SLACK, whole))
+                for kind in (None, *range(lowest, highest + 1)):
+                    other = whole if kind is None else max(least * whole, np.exp(kind * MASS_STEP))
+                    n = np.count_nonzero(left >= part * (whole + other))
+                    salt = np.uint64((highest if kind is None else kind) + (1 << 32))
+                    keys.append(mixed(own[:n] * BASE + salt))
+                    rest.append(left[:n])
+                    at.append(np.full(n, i))
+                    light.append(np.full(n, kind is None))
+                    mass.append(np.full(n, whole))
+            if at:
+                rows = batch.select([0, 1, 2]).take(pa.array(np.concatenate(at)))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(np.concatenate(keys).view(np.int64)), *(
+                        pa.array(np.concatenate(x)) for x in (light, mass, rest))],
+                    ["row", "team", "size", "key", "light", "mass", "rest"])
+
+    return texts.select("row", "team", "size", "shingles").mapInArrow(
+        run, "row long, team long, size long, key long, light boolean, mass double, rest double")
+
+
+def missing_links(texts: DataFrame, rows: DataFrame, found: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """All similar pairs (a, b) of the given ``rows`` of ``texts`` that the links ``found`` do not connect."""
+    teams = saved(connected_components(found), "teams")
+    sizes = teams.groupBy("component").agg(F.count("*").alias("size"))
+    teams = teams.join(sizes, "component").withColumnRenamed("node", "row")
+    left = saved(texts.select("row", "shingles").join(rows, "row").join(teams, "row", "left").select(
+        "row", F.coalesce("component", "row").alias("team"), F.coalesce("size", F.lit(1)).alias("size"), "shingles"), "left-over")
+    keys = saved(rare_keys(left, idf, least), "rare-keys")
+    mixed_keys = keys.groupBy("key").agg(
+        F.min("team").alias("low"), F.max("team").alias("high"), F.max("light").alias("lit"),
+        F.max(F.struct("size", "team")).alias("main")).where("lit and low < high").select("key", F.col("main.team").alias("main"))
+    # Of two texts that are not connected, one at least is outside the largest team of a key.
+    keys = saved(keys.join(mixed_keys, "key").withColumn("outside", F.col("team") != F.col("main")).drop("main", "size"), "shared-keys")
+    one, other = keys.where("light").alias("x"), keys.where("not light").alias("y")
+    similar = (F.expr("x.key = y.key and x.team <> y.team and x.mass <= y.mass")
+               & (F.least("x.rest", "y.rest") >= F.lit(least / (1 + least) * SLACK) * (F.col("x.mass") + F.col("y.mass"))))
+    pairs = one.where("outside").join(other, similar).union(one.where("not outside").join(other.where("outside"), similar))
+    pairs = pairs.select(F.greatest("x.row", "y.row").alias("a"), F.least("x.row", "y.row").alias("b")).distinct()
+    return similarities(pairs, texts, idf).where(F.col("similarity") >= least).select("a", "b")
+
+
 def links(texts: DataFrame, chosen: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """Pairs (a, b) of the ``chosen`` rows of ``texts`` that connect their groups.
 
     The two texts of a pair have a similarity of at least ``least``.
     """
-    signatures = saved(texts.select("row", "mass", "bands").join(chosen, "row"), "signatures")
-    level = saved(signatures.select("row", "mass", F.lit(True).alias("open"), F.posexplode("bands").alias("band", "key")),
-                  "buckets")
+    level = saved(texts.select("row", "mass", F.explode("bands").alias("key")).join(chosen, "row"), "buckets")
     # The text at the centre of a group agrees with most others; it makes the best pivot.
     crowd = level.join(level.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("row").agg(F.sum("n").alias("crowd"))
-    level, found = level.join(crowd, "row"), None
-    while True:
-        level = saved(level, "buckets")
-        sizes = level.groupBy("key").agg(
-            F.count("*").alias("n"), F.max(F.struct("open", "crowd", "row", "mass")).alias("pivot")).where("n > 1 and pivot.open")
-        sizes = saved(sizes.select("key", "n", F.col("pivot.row").alias("b"), F.col("pivot.mass").alias("mass_b")), "sizes")
-        small = level.join(sizes.where(F.col("n") <= BLOCK).select("key"), "key")
-        other = small.select("key", F.col("row").alias("b"), F.col("mass").alias("mass_b"))
-        large = level.join(sizes.where(F.col("n") > BLOCK), "key").where("row <> b")
-        near = F.least("mass", "mass_b") >= least * F.greatest("mass", "mass_b")  # else they can't be similar
-        pairs = small.join(other, "key").where("row > b").where(near).select(F.col("row").alias("a"), "b").union(
-            large.where(near).select(F.col("row").alias("a"), "b")).distinct()
-        known = saved(similarities(pairs, texts, idf), "similarities")
-        linked = known.where(F.col("similarity") >= least).select("a", "b")
-        found = linked if found is None else found.union(linked)
-
-        # Distance from the pivot; where only the masses were compared, the least that it can be.
-        apart = 1 - F.coalesce("similarity", F.least("mass", "mass_b") / F.greatest("mass", "mass_b"))
-        placed = saved(large.join(known.withColumnRenamed("a", "row"), ["row", "b"], "left").select(
-            "key", "row", "band", "crowd", apart.alias("apart"), (F.coalesce("similarity", F.lit(0.0)) < least).alias("open")), "placed")
-        rest = placed.where("open").groupBy("key").agg(F.min("apart").alias("nearest"))
-        if rest.isEmpty():
-            return found
-        finer = F.posexplode(F.transform("bands", lambda x, i: F.when(i > F.col("band"), F.xxhash64("key", x))))
-        level = (placed.join(rest, "key").where(F.col("open") | (F.col("apart") >= F.col("nearest") - (1 - least)))
-                 .join(signatures, "row").select("row", "mass", "open", "crowd", finer.alias("band", "key")).where("key is not null"))
+    level = saved(level.join(crowd, "row"), "buckets")
+    sizes = level.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("crowd", "row", "mass")).alias("pivot")).where("n > 1")
+    sizes = saved(sizes.select("key", "n", F.col("pivot.row").alias("b"), F.col("pivot.mass").alias("mass_b")), "sizes")
+    small = level.join(sizes.where(F.col("n") <= BLOCK).select("key"), "key")
+    other = small.select("key", F.col("row").alias("b"), F.col("mass").alias("mass_b"))
+    large = level.join(sizes.where(F.col("n") > BLOCK), "key").where("row <> b")
+    near = F.least("mass", "mass_b") >= least * F.greatest("mass", "mass_b")  # else they can't be similar
+    pairs = small.join(other, "key").where("row > b").where(near).select(F.col("row").alias("a"), "b").union(
+        large.where(near).select(F.col("row").alias("a"), "b")).distinct()
+    known = saved(similarities(pairs, texts, idf), "similarities")
+    found = known.where(F.col("similarity") >= least).select("a", "b")
+
+    # Distance from the pivot; where only the masses were compared, the least that it can be.
+    apart = 1 - F.coalesce("similarity", F.least("mass", "mass_b") / F.greatest("mass", "mass_b"))
+    placed = saved(large.join(known.withColumnRenamed("a", "row"), ["row", "b"], "left").select(
+        "key", "row", apart.alias("apart"), (F.coalesce("similarity", F.lit(0.0)) < least).alias("open")), "placed")
+    rest = placed.where("open").groupBy("key").agg(F.min("apart").alias("nearest"))
+    rows = saved(placed.join(rest, "key").where(F.col("open") | (F.col("apart") >= F.col("nearest") - (1 - least)))
+                 .select("row").distinct(), "open")
+    return found if rows.isEmpty() else found.union(missing_links(texts, rows, found, idf, least))
 
 
 def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:

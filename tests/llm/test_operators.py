@@ -174,6 +174,18 @@ def test_near_groups(spark, docs, none):
     assert near_dedup.near_groups(none).count() == 0
 
 
+def test_near_copies_in_a_family_with_a_common_passage(spark):
+    passage, texts = prose(30, 150), []
+    for i in range(3000):
+        own = prose(1000 + i, 30).split()
+        texts.append((2 * i, f"{passage} {' '.join(own)}"))
+        if i < 200:  # a near copy, which differs in the part that the family does not share
+            own[4] = own[12] = own[20] = "changed"
+            texts.append((2 * i + 1, f"{passage} {' '.join(own)}"))
+    rows = near_dedup.near_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i | 1 if i < 400 else i for i, _ in texts}
+
+
 def test_language_model(docs, none):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = language_model.score(docs, F.coalesce("doc_id", F.lit(0)) != 5, vocabulary, common=20).collect()
