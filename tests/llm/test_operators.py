@@ -219,6 +219,26 @@ def test_licenses(spark, none):
     assert license_scan.scan_licenses(none).count() == 0
 
 
+def test_licenses_are_told_from_their_relatives():
+    scanner = license_scan.Scanner(license_scan.templates())
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as "
+           "published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    known = {name: text for name, text, *_ in reversed(license_scan.templates()) if name.startswith("BSD") and "DISCLAIMED" in text}
+    expected = {
+        "This project is licensed under the MIT License.": {"MIT"},
+        "This project is licensed under the MIT License - see the LICENSE.md file for details": {"MIT"},
+        "This project is licensed under the Mill License - see the LICENSE file for details.": set(),
+        gnu.format("General", 2): {"GPL-2.0"}, gnu.format("General", 3): {"GPL-3.0"}, gnu.format("Lesser General", "2.1"): {"LGPL-2.1"},
+        gnu.format("Lesser General", 3): {"LGPL-3.0"}, gnu.format("Affero General", 3): {"AGPL-3.0"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n\nPreamble": {"AGPL-3.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed "
+        "with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": {"MPL-2.0"},
+        known["BSD-3-Clause"]: {"BSD-3-Clause"}, known["BSD-2-Clause"]: {"BSD-2-Clause"},
+        known["BSD-3-Clause"].replace("\n", "\n\n"): {"BSD-3-Clause"}, known["BSD-2-Clause"].replace("\n", "\n\n"): {"BSD-2-Clause"},
+    }
+    assert {text: set(scanner.scan(text)) for text in expected} == expected
+
+
 def test_main_text(spark):
     labelled = main_text.labelled_pages()
     model = main_text.train(labelled[::2] + labelled[1:4:2])
