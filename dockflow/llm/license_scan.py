@@ -44,6 +44,7 @@ NOTICES = ["Licensed under {}.", "Released under {}.", "This work is licensed un
 WORD = re.compile(r"[^\W_]+")
 SENTENCE_END = re.compile(r"(?<=[.!?]) +(?=[A-Z])")
 PARAGRAPH_END = re.compile(r"\n[ \t\r]*\n")
+LINE_BREAK = re.compile(r"[ \t\r]*\n[ \t>#*/;%-]*")  # with the marks that start a line of a comment or quotation
 
 
 def templates() -> list[tuple[str, ...]]:
@@ -109,7 +110,9 @@ class Scanner:
         if not text or self.needed.isdisjoint(words_of(text)):
             return {}
         lines = text.split("\n")
-        regions = {text, *lines, *PARAGRAPH_END.split(text), *(s for line in lines for s in SENTENCE_END.split(line))}
+        paragraphs = PARAGRAPH_END.split(text)
+        unwrapped = (LINE_BREAK.sub(" ", p) for p in paragraphs)
+        regions = {text, *lines, *paragraphs, *(s for part in (*lines, *unwrapped) for s in SENTENCE_END.split(part))}
         found: dict[str, float] = {}
         for region in regions:
             likest = self.best(region)

@@ -239,6 +239,12 @@ def test_licenses_are_told_from_their_relatives():
     assert {text: set(scanner.scan(text)) for text in expected} == expected
 
 
+def test_license_in_a_sentence_that_runs_over_a_line_break():
+    text = "Mill is a parser. It is\nreleased under the Apache License,\nVersion 2.0. See the manual for\nall that it can do."
+    scanner = license_scan.Scanner(license_scan.templates())
+    assert set(scanner.scan(text)) == set(scanner.scan("# " + text.replace("\n", "\n# "))) == {"Apache-2.0"}
+
+
 def test_main_text(spark):
     labelled = main_text.labelled_pages()
     model = main_text.train(labelled[::2] + labelled[1:4:2])
