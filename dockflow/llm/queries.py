@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import bpe, exact_dedup, language_model, license_scan, main_text, near_dedup, packing, quality_model, quality_rules, sharding
+from dockflow.llm import (bpe, clustering, exact_dedup, language_model, license_scan, main_text, near_dedup, packing,
+                          phrases, quality_model, quality_rules, sharding, simhash)
 from dockflow.session import saved
 
 
@@ -97,3 +98,18 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return license_scan.scan_licenses(table(spark, root, "documents"))
+
+
+def linked_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the smallest document that links of similar ones lead to."""
+    return simhash.linked_groups(table(spark, root, "documents"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(table(spark, root, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding after three rounds of k-means with 16 centroids."""
+    return clustering.cluster_vectors(table(spark, root, "embeddings"))
