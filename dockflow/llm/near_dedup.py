@@ -31,7 +31,8 @@ from dockflow.plans.components import connected_components
 from dockflow.session import saved
 
 WORDS, BANDS, ROWS, BLOCK = 5, 14, 4, 8
-BUCKET_BITS, COUNT_BITS = 18, 22
+BUCKET_BITS, COUNT_BITS = 18, 20
+MOST_KEYS = 50_000  # keys that a task holds before it passes them on
 MASS_STEP = 0.05  # width of the classes of total weight, as a difference of logarithms
 SLACK = 1 - 1e-6  # bounds are lowered by rounding errors
 LEAST_WEIGHT, RARE = 0.75, 0.01  # a shingle in more than RARE of all documents weighs less, down to LEAST_WEIGHT
@@ -179,7 +180,7 @@ def similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
 
 
 def holders(texts: DataFrame) -> np.ndarray:
-    """How many ``texts`` have shingles in each of a fixed number of hash buckets."""
+    """Rank of each of a fixed number of hash buckets by how many ``texts`` have shingles there."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
@@ -191,7 +192,7 @@ def holders(texts: DataFrame) -> np.ndarray:
     found = texts.select("shingles").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << COUNT_BITS, np.int64)
     total[np.asarray(found["bucket"])] = np.asarray(found["n"])
-    return total
+    return total.argsort(kind="stable").argsort().astype(np.int32)
 
 
 def rare_keys(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -208,7 +209,15 @@ def rare_keys(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, held = shared.value
         for batch in small_batches(batches, 200):
-            at, keys, light, mass, rest = [], [], [], [], []
+            found = []
+
+            def rows() -> pa.RecordBatch:
+                at, *columns = map(np.concatenate, zip(*found))
+                found.clear()
+                return pa.RecordBatch.from_arrays(
+                    [*batch.select([0, 1, 2]).take(pa.array(at)).columns, *map(pa.array, columns)],
+                    ["row", "team", "size", "key", "light", "mass", "rest"])
+
             for i, packed in enumerate(batch.column(3).to_pylist()):
                 own, weight = weights(np.frombuffer(packed, np.uint32).astype(np.uint64) << np.uint64(32), idf)
                 order = np.lexsort((own, held[own >> np.uint64(64 - COUNT_BITS)]))
@@ -221,17 +230,12 @@ def rare_keys(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
                     other = whole if kind is None else max(least * whole, np.exp(kind * MASS_STEP))
                     n = np.count_nonzero(left >= part * (whole + other))
                     salt = np.uint64((highest if kind is None else kind) + (1 << 32))
-                    keys.append(mixed(own[:n] * BASE + salt))
-                    rest.append(left[:n])
-                    at.append(np.full(n, i))
-                    light.append(np.full(n, kind is None))
-                    mass.append(np.full(n, whole))
-            if at:
-                rows = batch.select([0, 1, 2]).take(pa.array(np.concatenate(at)))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(np.concatenate(keys).view(np.int64)), *(
-                        pa.array(np.concatenate(x)) for x in (light, mass, rest))],
-                    ["row", "team", "size", "key", "light", "mass", "rest"])
+                    found.append((np.full(n, i), mixed(own[:n] * BASE + salt).view(np.int64), np.full(n, kind is None),
+                                  np.full(n, whole), left[:n]))
+                if sum(len(x[0]) for x in found) > MOST_KEYS:
+                    yield rows()
+            if found:
+                yield rows()
 
     return texts.select("row", "team", "size", "shingles").mapInArrow(
         run, "row long, team long, size long, key long, light boolean, mass double, rest double")
