@@ -34,8 +34,9 @@ from dockflow.llm.near_dedup import mixed
 from dockflow.session import saved
 
 TILE, TILES = 512, 4  # ranks on a tile's side; tiles on each side of the plane that may be dense
-FILTER_BITS = 24
+FILTER_BITS, PART_BITS = 24, 3  # pairs with one first part are dealt over 2 ** PART_BITS partitions
 MOST_WORDS, MOST_PAIRS = 300_000, 1 << 21  # what a task holds before it passes counts on
+SHARES = 64
 CODE = np.uint64((1 << 62) - 1)
 CUT = b"\xff"  # never part of UTF-8
 PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", CUT * 10)
@@ -150,15 +151,23 @@ def pair_counts(texts: DataFrame, length: int, single: Frequent, shorter: Freque
     """Occurrences ``n`` of phrases of ``length`` words, by the codes of their ``first`` words and their ``last`` one."""
     shared = texts.sparkSession.sparkContext.broadcast((single, shorter))
 
-    def rows(first: np.ndarray, last: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(first), pa.array(last), pa.array(n)], ["first", "last", "n"])
+    def changes(*columns: np.ndarray) -> np.ndarray:
+        """Where sorted rows differ from the row before."""
+        same = np.all([x[1:] == x[:-1] for x in columns], axis=0)
+        return np.flatnonzero(np.r_[True, ~same][:len(columns[0])])
 
-    def runs(first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-        # Half of each code is enough to bring equal pairs together; rows with one first part compress well.
-        order = np.argsort(first >> 31 << 31 | last >> 31)
-        first, last = first[order], last[order]
-        edge = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])][:len(first)])
-        return rows(first[edge], last[edge], np.diff(np.r_[edge, len(first)]))
+    def rows(first: np.ndarray, last: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        """Equal pairs as one, and those with one first part as few rows: they take half the room."""
+        order = np.argsort(first >> 31 << 31 | last >> 31)  # half of each code is enough to bring equal pairs together
+        first, last, n = first[order], last[order], n[order]
+        edge = changes(first, last)
+        first, last, n = first[edge], last[edge], np.add.reduceat(n, edge) if len(edge) else n
+        part = last >> 62 - PART_BITS
+        edge = changes(first, part)
+        steps = pa.array(np.append(edge, len(first)), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(first[edge]), pa.array(part[edge]), *(pa.ListArray.from_arrays(steps, pa.array(x)) for x in (last, n))],
+            ["first", "part", "last", "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single, shorter = shared.value
@@ -173,7 +182,7 @@ def pair_counts(texts: DataFrame, length: int, single: Frequent, shorter: Freque
             dense = tile >= 0
             address = (tile[dense] * TILE + x[dense] % TILE) * TILE + y[dense] % TILE
             tiles[:] += np.bincount(address, minlength=len(tiles))
-            return runs(first[~dense], last[~dense])
+            return rows(first[~dense], last[~dense], np.ones(np.count_nonzero(~dense), np.int64))
 
         for batch in small_batches(batches, 100):
             word = batch.column(0).flatten().to_numpy()
@@ -193,7 +202,9 @@ def pair_counts(texts: DataFrame, length: int, single: Frequent, shorter: Freque
         i, j = np.array(_dense)[at // (TILE * TILE)].T
         yield rows(shorter.codes[i * TILE + at // TILE % TILE], single.codes[j * TILE + at % TILE], tiles[at])
 
-    return texts.mapInArrow(run, "first long, last long, n long").groupBy("first", "last").agg(F.sum("n").alias("n"))
+    packed = texts.mapInArrow(run, "first long, part long, last array<long>, n array<long>").repartition("first", "part")
+    pairs = packed.select("first", "part", F.inline(F.arrays_zip("last", "n")))
+    return pairs.groupBy("first", "part", "last").agg(F.sum("n").alias("n")).drop("part")
 
 
 @F.pandas_udf(T.LongType())
@@ -259,6 +270,10 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = 5, least: int
               .withColumn("below", exact("l") * exact("r"))
               .withColumn("score", F.expr("above div below")))
     lowest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (lowest.select("lang", "phrase", "cut.*").withColumn("rank", F.row_number().over(order))
+    best = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each share of a language are found first, so no task ranks all of its phrases.
+    among = Window.partitionBy("lang", "share").orderBy(*best)
+    shares = lowest.select("lang", "phrase", "cut.*").withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    top = shares.withColumn("place", F.row_number().over(among)).where(F.col("place") <= most)
+    return (top.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
             .where(F.col("rank") <= most).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
