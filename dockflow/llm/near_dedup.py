@@ -33,6 +33,7 @@ from dockflow.session import saved
 WORDS, BANDS, ROWS, BLOCK = 5, 14, 4, 8
 BUCKET_BITS, COUNT_BITS = 18, 20
 MOST_KEYS = 50_000  # keys that a task holds before it passes them on
+SPREAD = 32  # tasks over which a class's documents are dealt
 MASS_STEP = 0.05  # width of the classes of total weight, as a difference of logarithms
 SLACK = 1 - 1e-6  # bounds are lowered by rounding errors
 LEAST_WEIGHT, RARE = 0.75, 0.01  # a shingle in more than RARE of all documents weighs less, down to LEAST_WEIGHT
@@ -309,6 +310,9 @@ def near_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     classes = connected_components(found).withColumnRenamed("node", "first")
     placed = saved(members.join(classes, "first", "left").select(
         "doc_id", "row", F.coalesce("component", "first").alias("class")), "classes")
-    kept = placed.groupBy("class").agg(F.max(F.struct("doc_id", "row")).alias("keep"))
-    return placed.join(kept, "class").select(
-        "doc_id", F.col("keep.doc_id").alias("class_id"), (F.col("keep.row") == F.col("row")).alias("kept"))
+    kept = placed.groupBy("class").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("n")).where("n > 1")
+    # Large classes meet their kept document in several tasks; a document alone in its class needs none.
+    kept = kept.select("class", "keep", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
+    found = placed.withColumn("share", (F.col("row") % SPREAD).cast("int")).join(kept, ["class", "share"], "left")
+    return found.select("doc_id", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("class_id"),
+                        F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"))

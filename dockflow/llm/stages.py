@@ -51,8 +51,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def apply_quality_model(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on all labelled documents, finds poor."""
     model = quality_model.fit(table(spark, root, "documents"), table(spark, root, "labels"))
-    scored = quality_model.score(docs.select("text", *(F.col(c) for c in docs.columns if c != "text")), model)
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    # Under numbered names, no column of the documents can clash with the score.
+    names = ["text" if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)]
+    scored = quality_model.score(docs.toDF(*names), model).where(F.col("score") >= LEAST_QUALITY)
+    return scored.drop("score").toDF(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -70,6 +72,5 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place of every piece of the documents in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, word_vocabulary())
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length"))
+    """Every piece of the documents with its token ids and its place in a training sequence of 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, word_vocabulary()))

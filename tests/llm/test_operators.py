@@ -9,7 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dockflow.llm import (bpe, exact_dedup, language_model, license_scan, main_text, near_dedup, packing,
                           quality_model, quality_rules, sharding, stages)
 from dockflow.session import saved
@@ -47,7 +49,6 @@ def vocabulary():
 
 
 def test_ids_and_decoded_text_match_the_tokenizer(docs, none, vocabulary):
-    from tokenizers import Tokenizer
     own = Tokenizer.from_file(vocabulary)
     expected = Counter()
     for i, text, *_ in odd_rows():
@@ -283,4 +284,21 @@ def test_stages_keep_rows_whole(spark, docs, none, tmp_path):
             hashlib.md5(repr(r).encode()).digest() for r in odd_rows()}
         assert 3 in {r.doc_id for r in rows} or 4 in {r.doc_id for r in rows}
         assert stage(spark, none, root).count() == 0
-    assert stages.pack_sequences(spark, docs, root).count() >= docs.count()
+    extra = docs.withColumn("score", F.lit(7.0))
+    assert {r.score for r in stages.apply_quality_model(spark, extra, root).collect()} <= {7.0}
+
+
+def test_pipeline_packs_the_tokens_of_what_it_keeps(spark, vocabulary, tmp_path):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[i * 60:i * 60 + 60]) for i in range(6)]
+    rows = [(i, t, "en", "web") for i, t in enumerate([*texts, texts[0], texts[1] + " more"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("score", F.lit(1))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {2, 3, 4, 5, 6, 7}
+    coder = Tokenizer.from_file(vocabulary)
+    for r in packed:
+        ids = coder.encode(dict((i, t) for i, t, *_ in rows)[r.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*ids, 0]
+    assert len({r.sequence_id for r in packed}) == 1
