@@ -34,7 +34,7 @@ from dockflow.llm.near_dedup import mixed
 from dockflow.session import saved
 
 TILE, TILES = 512, 4  # ranks on a tile's side; tiles on each side of the plane that may be dense
-FILTER_BITS, PART_BITS = 24, 3  # pairs with one first part are dealt over 2 ** PART_BITS partitions
+FILTER_BITS, PART_BITS = 24, 4  # pairs with one frequent first part are dealt over 2 ** PART_BITS partitions
 MOST_WORDS, MOST_PAIRS = 300_000, 1 << 21  # what a task holds before it passes counts on
 SHARES = 64
 CODE = np.uint64((1 << 62) - 1)
@@ -162,7 +162,7 @@ def pair_counts(texts: DataFrame, length: int, single: Frequent, shorter: Freque
         first, last, n = first[order], last[order], n[order]
         edge = changes(first, last)
         first, last, n = first[edge], last[edge], np.add.reduceat(n, edge) if len(edge) else n
-        part = last >> 62 - PART_BITS
+        part = np.where(shared.value[1].ranks(first) < TILE * TILES, last >> 62 - PART_BITS, 0)
         edge = changes(first, part)
         steps = pa.array(np.append(edge, len(first)), pa.int32())
         return pa.RecordBatch.from_arrays(
