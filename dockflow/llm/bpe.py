@@ -45,6 +45,7 @@ class WordEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.most = CACHED_WORDS
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
@@ -85,7 +86,7 @@ class WordEncoder(dict):
                 ids += known
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= self.most:
                 self.clear()
                 self.pieces.clear()
             self[chunk] = packed

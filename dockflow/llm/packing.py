@@ -23,21 +23,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.llm.bpe import small_batches, word_encoder
+from dockflow.llm.bpe import CACHED_WORDS, small_batches, word_encoder
 from dockflow.session import saved
 
 Pattern = tuple[int, dict[int, int]]  # number of equal sequences, and documents of each length in one
 PLAN = "length long, low long, high long, each long, first_sequence long, at long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator: int = 0,
+                 cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenise whole texts, end each with ``separator``, and cut those longer than ``capacity``.
 
     One row per piece: ``doc_id, piece, start, length, ids`` (little-endian uint32).  A null or
-    empty text is a single separator.  Repeated rows give repeated pieces.
+    empty text is a single separator.  Repeated rows give repeated pieces.  Each Python worker
+    remembers up to ``cached_words`` words; where other work shares its memory, take fewer.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer), separator.to_bytes(4, "little")
+        encoder.most = cached_words
         for batch in small_batches(batches):
             row, piece, ids = [], [], []
             for n, text in enumerate(batch.column(1).to_pylist()):

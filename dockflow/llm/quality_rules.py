@@ -2,7 +2,7 @@
 
 Each document is measured once.  Mergeable quantile sketches of the measures give every
 (language, source) its median and lower spread, and a document is rejected where it lies far
-above what is usual there.  A group with few documents takes the limits of its language,
+above what is usual there.  The fewer documents a group has, the more it leans on the limits of its language,
 from the same sketches merged.  Everything is a Spark SQL expression.
 """
 
@@ -17,7 +17,7 @@ SPACE = "[ \\t-\\r]+"
 #: Rates that junk raises, with the smallest spread that counts as one.
 RATES = {"symbol_rate": 0.01, "upper_rate": 0.02, "dup_line_rate": 0.06, "repeat_rate": 0.06, "word_length": 0.5}
 REACH = 8  # spreads above the median that are still usual
-LEAST_GROUP = 200
+HALF_TRUST = 200  # documents at which a group's own limits count as much as its language's
 
 
 def ordered_windows() -> Column:
@@ -84,9 +84,9 @@ def limits(measured: DataFrame) -> DataFrame:
     wide = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(r).alias(r) for r in RATES)).select(
         F.col("lang").alias("_lang"), *(highest(*x) for x in RATES.items()))
     own = sketches.select("lang", "source", "n", *(highest(*x) for x in RATES.items()))
-    few = F.col("n") < LEAST_GROUP
+    trust = F.col("n") / (F.col("n") + HALF_TRUST)  # small groups lean on their language
     return own.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-        "lang", "source", *(F.when(few, wide[r]).otherwise(own[r]).alias(f"most_{r}") for r in RATES))
+        "lang", "source", *((trust * own[r] + (1 - trust) * wide[r]).alias(f"most_{r}") for r in RATES))
 
 
 def judge(measured: DataFrame) -> DataFrame:

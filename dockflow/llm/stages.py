@@ -15,6 +15,7 @@ from dockflow.llm.queries import table, word_vocabulary
 from dockflow.session import saved
 
 LEAST_QUALITY = 0.7
+CACHED_WORDS = 300_000  # Python workers keep what earlier stages left there
 
 
 def placed(docs: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def placed(docs: DataFrame) -> DataFrame:
     except AnalysisException:
         docs = saved(docs, "documents")
         place = docs.metadataColumn("_metadata")
-    return docs.select(F.struct(place["file_path"].alias("file"), place["row_index"].alias("index")).alias("_row"),
+    # A hash of the path takes a tenth of its room; that any two of a million files share one has odds of 1 in 30 million.
+    return docs.select(F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("index")).alias("_row"),
                        F.struct(*(docs[c] for c in docs.columns)).alias("_whole"))
 
 
@@ -73,4 +75,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every piece of the documents with its token ids and its place in a training sequence of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, word_vocabulary()))
+    rows = placed(saved(packing.token_pieces(docs, word_vocabulary(), cached_words=CACHED_WORDS), "token-pieces"))
+    places = saved(packing.pack(rows.select("_row", "_whole.length")).drop("length"), "places")  # the ids need not move
+    return rows.join(places, "_row").select("_whole.*", "sequence_id", "offset")
