@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension table (rows) that joins broadcast to every task.  Station lists are
-# far below it at realistic sizes; above it the join falls back to a shuffle join, where
-# AQE splits partitions of hot keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension table, by an estimate from its row count and column types, that joins
+# broadcast to every task.  Larger ones join by shuffle, where AQE splits partitions of hot keys.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after checking its row count.
+def row_bytes(df: DataFrame) -> int:
+    """Room that a row takes in memory: 8 bytes a number, 64 a text or nested value."""
+    return 16 + sum(8 if isinstance(f.dataType, (T.NumericType, T.DatetimeType, T.BooleanType)) else 64 for f in df.schema)
 
-    The count runs on the (small, already filtered) dimension side.  Tables above the
-    bound are returned unchanged and join by shuffle.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast join for ``df`` only after checking its size.
+
+    Its rows are counted up to the limit.  Tables above it are returned unchanged.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    most = max_bytes // row_bytes(df)
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
 def is_number(c: Column) -> Column:

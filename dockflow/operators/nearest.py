@@ -18,7 +18,7 @@ from dockflow.operators.common import broadcast_if_small
 from dockflow.operators.feed import reduce_to_latest
 from dockflow.operators.stations import ACTIVE
 from dockflow.plans.spatial import k_nearest, within_radius
-from dockflow.session import ensure_checkpoint_dir
+from dockflow.session import ensure_checkpoint_dir, saved
 
 KINDS = ("devices", "docks", "route")
 
@@ -219,7 +219,7 @@ def plan_routes(requests: DataFrame, stations: DataFrame, feed: DataFrame) -> Da
     queries = origin_q.unionByName(dest_q).withColumn("qid", F.struct("request_id", "grp"))
     targets = (stations_with(stations, current, "devices_available").withColumn("grp", F.lit(1))
                .unionByName(stations_with(stations, current, "docks_available").withColumn("grp", F.lit(2))))
-    ends = _nearest(queries, targets, 1, query_id="qid", q_lon="lon", q_lat="lat", group="grp")
+    ends = saved(_nearest(queries, targets, 1, query_id="qid", q_lon="lon", q_lat="lat", group="grp"), "route-ends")
     pick = ends.where(F.col("grp") == 1).select(
         "request_id", F.col("station_id").alias("pickup_id"), F.col("s_lon").alias("p_lon"),
         F.col("s_lat").alias("p_lat"), F.col("distance_m").alias("walk_to_m"))

@@ -8,6 +8,7 @@ import pytest
 
 from dockflow.functions.geodesy import vincenty_arrays
 from dockflow.operators import nearest as nr
+from dockflow.plans.spatial import k_nearest
 from dockflow.sources import tables as tb
 
 FEED_SCHEMA = ("event_id long, station_id long, reported_at timestamp, received_at timestamp, "
@@ -162,3 +163,32 @@ def test_routes_without_any_eligible_station_have_null_legs(spark, sf001):
                             tb.station_status(spark, sf001))
     assert routes.count() > 0
     assert routes.where("pickup_id is not null or total_m is not null or waypoints is not null").count() == 0
+
+
+def test_far_off_and_greedy_requests_match_all_pairs(spark, sf001):
+    """Requests from other continents, the poles and near the antipodes, for few and for all stations."""
+    s = tb.stations(spark, sf001).where("status = 'Active'").toPandas()
+    s = s[_valid(s.lon.astype(float), s.lat.astype(float))][["station_id", "lon", "lat"]]
+    other = pd.DataFrame({"station_id": [1, 2, 3], "lon": [2.35, 2.36, 180.0], "lat": [48.85, 48.86, -17.0]})
+    s = pd.concat([s, other])
+    places = [(0.0, 0.0), (2.355, 48.852), (13.4, 52.5), (-179.99, -17.01), (10.0, 90.0), (0.0, -90.0), (61.7, -34.0),
+              (61.75, -34.05), (-118.25, 34.05), (float(s.lon.iloc[0]), float(s.lat.iloc[0]))]
+    rows = [(100 * i + k, lon, lat, k) for i, (lon, lat) in enumerate(places) for k in (1, 4, len(s) - 1, len(s) + 5)]
+    queries = spark.createDataFrame(rows, "request_id long, lon double, lat double, k int")
+    targets = spark.createDataFrame(s.rename(columns={"lon": "s_lon", "lat": "s_lat"}))
+    found = k_nearest(queries, targets, "k", query_id="request_id", q_lon="lon", q_lat="lat",
+                      target_id="station_id", t_lon="s_lon", t_lat="s_lat")
+    wanted = pd.DataFrame(rows, columns=["request_id", "lon", "lat", "k"])
+    assert _rows(found) == sorted(r for k, some in wanted.groupby("k") for r in _brute(some, s, k))
+
+
+def test_pairs_that_do_not_count_make_a_request_look_further(spark):
+    """One station in twenty is eligible, and another one for each request."""
+    stations = [(i, -118.0 + i / 1000, 34.0) for i in range(400)]
+    targets = spark.createDataFrame(stations, "station_id long, s_lon double, s_lat double")
+    queries = spark.createDataFrame([(i, -118.0 + i / 50, 34.0) for i in range(20)], "request_id long, lon double, lat double")
+    found = k_nearest(queries, targets, 3, query_id="request_id", q_lon="lon", q_lat="lat", target_id="station_id",
+                      t_lon="s_lon", t_lat="s_lat", pair_filter=lambda p: p.where("station_id % 20 = request_id % 20"))
+    expected = {(q, r + 1, s) for q in range(20)
+                for r, s in enumerate(sorted(range(q, 400, 20), key=lambda s: (abs(s - 20 * q), s))[:3])}
+    assert {(r.request_id, r["rank"], r.station_id) for r in found.collect()} == expected

@@ -3,9 +3,6 @@
 import contextlib
 import io
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-
 from dockflow.operators import nearest as nr
 from dockflow.operators.distances import geodesic_distances
 from dockflow.operators import trips as tr
@@ -28,19 +25,16 @@ def test_distance_is_a_shuffle_free_projection(spark, sf001):
     assert plan.count("ArrowEvalPython (") == 1
 
 
-def test_search_pass_limits_rows_before_the_shuffle(spark, sf001):
+def test_search_measures_few_pairs_and_limits_rows_before_the_shuffle(spark, sf001, monkeypatch):
     st, fd, rq = tb.stations(spark, sf001), tb.station_status(spark, sf001), tb.requests(spark, sf001)
-    targets = nr.stations_with(st, latest_availability(fd), "devices_available")
-    q = nr.unique_requests(rq).where(nr.valid_point(F.col("lon"), F.col("lat"))).select("request_id", "lon", "lat")
-    qq = spatial._with_vector(q, "lon", "lat", "_q")
-    t = spatial._with_vector(targets, "s_lon", "s_lat", "_t")
-    pairs = spatial._measure(spatial._candidates(qq, t, 0.001, 10, True), "lon", "lat", "s_lon", "s_lat")
-    w = Window.partitionBy("request_id").orderBy("distance_m", "station_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 3)
-    plan = _plan(ranked)
+    measured = []
+    monkeypatch.setattr(spatial, "_measure", lambda pairs, *at, do=spatial._measure: do(measured.append(pairs) or pairs, *at))
+    found = nr.nearest_with_devices(rq, st, fd, 3)
+    plan = _plan(found)
     assert "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert plan.count("ArrowEvalPython (") == 1
+    assert measured[0].count() < 1.5 * found.count()
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
