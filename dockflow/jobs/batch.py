@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import distances, feed, graph, models, nearest as nr, planning, stations as st, trips as tr
+from dockflow.operators import (distances, feed, graph, history, models, nearest as nr, outcomes, planning, stations as st,
+                                trips as tr)
 from dockflow.jobs import ingest
 from dockflow.session import new_run_dir
 from dockflow.sources import tables as tb
@@ -348,3 +349,43 @@ def empty_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted trip durations from a learned model, with held-out error."""
     return models.trip_duration_model(tb.trips(spark, root))
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each station had which name, region, status, position and capacity."""
+    return history.station_history(tb.read_table(spark, root, "station_snapshots"))
+
+
+def station_report_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Active and inactive stations per region in every dated station list."""
+    return history.station_report_by_snapshot(tb.read_table(spark, root, "station_snapshots"))
+
+
+def lost_returns_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Returns turned away at full stations, and how many were lost to others."""
+    return history.lost_returns_by_station(tb.read_table(spark, root, "refused_returns"), tb.trips(spark, root),
+                                           tb.stations(spark, root))
+
+
+def network_kpis_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The network's key figures per day: trips, riding time, vehicles, requests and stock."""
+    return history.network_kpis_daily(tb.trips(spark, root), tb.requests(spark, root), tb.stations(spark, root),
+                                      tb.station_status(spark, root))
+
+
+def answers_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """The app's answers to all requests, from the reports received by the time of each."""
+    return nr.answer_requests(tb.requests(spark, root), tb.stations(spark, root), tb.station_status(spark, root),
+                              at_request_time=True)
+
+
+def stale_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested stations that had already run out, as a late report shows."""
+    return outcomes.stale_suggestions(answers_as_known(spark, root), tb.requests(spark, root), tb.station_status(spark, root))
+
+
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether riders reached a station that the app had suggested to them."""
+    return outcomes.request_outcomes(
+        answers_as_known(spark, root), tb.requests(spark, root), tb.trips(spark, root),
+        tb.read_table(spark, root, "request_riders"), tb.read_table(spark, root, "trip_riders"))

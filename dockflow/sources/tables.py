@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("stations", "station_status", "trips", "requests")
+TABLES = ("stations", "station_status", "trips", "requests", "station_snapshots", "refused_returns", "trip_riders",
+          "request_riders")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

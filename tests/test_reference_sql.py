@@ -16,7 +16,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["active_by_region", "latest_availability", "od_matrix",
                                   "trips_cube", "availability_changes", "feed_gaps",
-                                  "station_rank_in_region"])
+                                  "station_rank_in_region", "station_history", "station_report_by_snapshot",
+                                  "lost_returns_by_station", "network_kpis_daily"])
 def test_matches_on_dirty_data(spark, data_dir, name):
     root = f"{data_dir.rstrip('/')}/odd"
     assert_same(getattr(batch, name)(spark, root), SQL[name], root)
