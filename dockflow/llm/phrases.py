@@ -36,7 +36,7 @@ from dockflow.session import saved
 TILE, TILES = 512, 4  # ranks on a tile's side; tiles on each side of the plane that may be dense
 FILTER_BITS, PART_BITS = 24, 4  # pairs with one frequent first part are dealt over 2 ** PART_BITS partitions
 MOST_WORDS, MOST_PAIRS = 300_000, 1 << 21  # what a task holds before it passes counts on
-SHARES = 64
+SHARES, LONGEST_ROW = 64, 256
 CODE = np.uint64((1 << 62) - 1)
 CUT = b"\xff"  # never part of UTF-8
 PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", CUT * 10)
@@ -163,7 +163,7 @@ def pair_counts(texts: DataFrame, length: int, single: Frequent, shorter: Freque
         edge = changes(first, last)
         first, last, n = first[edge], last[edge], np.add.reduceat(n, edge) if len(edge) else n
         part = np.where(shared.value[1].ranks(first) < TILE * TILES, last >> 62 - PART_BITS, 0)
-        edge = changes(first, part)
+        edge = np.union1d(changes(first, part), np.arange(0, len(first), LONGEST_ROW))
         steps = pa.array(np.append(edge, len(first)), pa.int32())
         return pa.RecordBatch.from_arrays(
             [pa.array(first[edge]), pa.array(part[edge]), *(pa.ListArray.from_arrays(steps, pa.array(x)) for x in (last, n))],
