@@ -18,6 +18,14 @@ LEAST_QUALITY = 0.7
 CACHED_WORDS = 300_000  # Python workers keep what earlier stages left there
 
 
+def send_few_texts(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in small batches, as long ones would fill the executors' memory.
+
+    The setting stays in the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def placed(docs: DataFrame) -> DataFrame:
     """``docs`` as a struct ``_whole``, whatever its columns, with the file and place of each row in ``_row``.
 
@@ -52,6 +60,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on all labelled documents, finds poor."""
+    send_few_texts(spark)
     model = quality_model.fit(table(spark, root, "documents"), table(spark, root, "labels"))
     # Under numbered names, no column of the documents can clash with the score.
     names = ["text" if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)]
@@ -61,6 +70,8 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each text."""
+    send_few_texts(spark)
+    send_few_texts(spark)
     rows = placed(docs)
     dropped = exact_dedup.exact_groups(rows.select("_whole.doc_id", "_row", "_whole.text")).where("not kept")
     return without(rows, dropped.select("_row"))
@@ -68,6 +79,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
+    send_few_texts(spark)
     rows = placed(docs)
     groups = near_dedup.near_groups(rows.select(F.struct("_whole.doc_id", "_row").alias("doc_id"), "_whole.text"))
     return without(rows, groups.where("not kept").select("doc_id._row"))
@@ -75,6 +87,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every piece of the documents with its token ids and its place in a training sequence of 2048 tokens."""
+    send_few_texts(spark)
     rows = placed(saved(packing.token_pieces(docs, word_vocabulary(), cached_words=CACHED_WORDS), "token-pieces"))
     places = saved(packing.pack(rows.select("_row", "_whole.length")).drop("length"), "places")  # the ids need not move
     return rows.join(places, "_row").select("_whole.*", "sequence_id", "offset")
