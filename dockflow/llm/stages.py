@@ -71,7 +71,6 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each text."""
     send_few_texts(spark)
-    send_few_texts(spark)
     rows = placed(docs)
     dropped = exact_dedup.exact_groups(rows.select("_whole.doc_id", "_row", "_whole.text")).where("not kept")
     return without(rows, dropped.select("_row"))
