@@ -1,15 +1,17 @@
 """Log probabilities of whole texts under a causal self-attention model over subword ids.
 
-Words (ASCII letters in lower case) are split into byte-level subwords, so the ids of a text stand
-for exactly one sequence of words.  The probability of an id is that of its class in context times
-its share of the class:
+Words (ASCII letters in lower case) are split into byte-level subwords.  The first id of a word puts
+the word in a class, and the probability of a word is that of its class in context times its share of
+the class:
 
-* shares, given the id before it in the word, come from counts over the whole training corpus;
-* the context part is one causal attention head over the classes of the preceding ids, added to
-  the classes' transition table.  It is trained in numpy on windows of a bounded sample.
+* shares come from counts of words over the whole training corpus, and for rare and unknown words from
+  counts of which id follows which inside words;
+* the context part is one causal attention head over the first ids of the preceding words, by class,
+  added to the classes' transition table, which is counted over the whole training corpus.  The weights
+  of the attention are trained in numpy on windows of a bounded sample.
 
-Texts are scored in windows of twice ``STRIDE`` ids that overlap by half: each id is scored once,
-with at least ``STRIDE`` ids before it where the text has them.
+Texts are scored in windows of twice ``STRIDE`` words that overlap by half: each word is scored once,
+with at least ``STRIDE`` words before it where the text has them.
 
 A unigram word model over the same corpus serves as the baseline.
 """
@@ -21,6 +23,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +37,10 @@ from dockflow.session import saved
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = b"\n"  # no word holds white space, so a line break can stand for the end of a text
 STRIDE, WIDTH, CLASSES, SINGLE = 32, 16, 256, 192
-BEFORE = 2_000  # ids that are told apart as the one before; the others count as one
+COMPANY = 64  # the commonest first ids, by which the company of the others is told
+BEFORE = 500  # ids that are told apart as the one before in a word; the others count as one
 TRUST = 3.0  # weight of an id's overall share against counts after a given id
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -66,8 +70,9 @@ class Subwords(dict):
             self[word] = packed
         return packed
 
-    def ids(self, words: Iterable[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+    def first(self, words: Iterable[bytes]) -> np.ndarray:
+        """The first id of each word."""
+        return np.frombuffer(b"".join([self[w][:4] for w in words]), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -77,31 +82,47 @@ def subwords(path: str) -> Subwords:
 
 @dataclass
 class Shares:
-    """Share of each id in its class, given the id before it in the word."""
+    """Share of each word among the words of its class, which is that of its first id.
+
+    A word's count is joined by what its ids make likely, weighted by the number of distinct words in
+    the class: so a word that the corpus lacks has a share as well, and all shares add up to one.
+    """
 
-    starts: np.ndarray    # id -> whether it starts a word
     kind: np.ndarray      # id -> class
-    whole: np.ndarray     # id -> share of its class in all places
-    group: np.ndarray     # id -> group as the id before; the last group stands for a word's start
-    pairs: np.ndarray     # sorted group * ids + id, of the pairs that occur
+    lead: np.ndarray      # id -> log share of its class's words that it starts
+    mass: np.ndarray      # class -> words
+    distinct: np.ndarray  # class -> distinct words, and one more
+    group: np.ndarray     # id -> group as the id before
+    whole: np.ndarray     # id -> share of what follows inside words; the last stands for a word's end
+    pairs: np.ndarray     # sorted group * len(whole) + id, of the pairs that occur
     times: np.ndarray     # how often each of them does
-    total: np.ndarray     # (groups, CLASSES): how often a class follows a group
-
-    def logs(self, ids: np.ndarray) -> np.ndarray:
-        """Log share of each id; ``ids`` holds whole words."""
-        group = np.where(self.starts[ids], len(self.total) - 1, self.group[np.roll(ids, 1)])
-        wanted = group.astype(np.int64) * len(self.kind) + ids
+    total: np.ndarray     # group -> how often any id follows
+
+    def unseen(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """First id of each word, given as packed ids, and log of what its ids add to its count."""
+        ids = np.frombuffer(b"".join(words), np.int32)
+        ends = np.cumsum([len(w) // 4 for w in words])
+        first = np.append(0, ends[:-1])
+        after = np.append(ids[1:], 0)
+        after[ends - 1] = len(self.whole) - 1
+        group = self.group[ids]
+        wanted = group * len(self.whole) + after
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         times = np.where(self.pairs[at] == wanted, self.times[at], 0)
-        return np.log((times + TRUST * self.whole[ids]) / (self.total[group, self.kind[ids]] + TRUST))
+        logs = np.log((times + TRUST * self.whole[after]) / (self.total[group] + TRUST))
+        first_ids = ids[first]
+        return first_ids, self.lead[first_ids] + np.add.reduceat(logs, first) + np.log(self.distinct[self.kind[first_ids]])
+
+    def rest(self, first_ids: np.ndarray) -> np.ndarray:
+        """Log of what a word's count and addition are divided by."""
+        kind = self.kind[first_ids]
+        return np.log(self.mass[kind] + self.distinct[kind])
 
 
 @dataclass
 class AttentionModel:
-    """Classes of ids, their shares there, and the tables of the context part."""
+    """Tables of the context part, which gives the class of the next word."""
 
-    kind: np.ndarray      # id -> class
-    share: Shares
     step: np.ndarray      # (CLASSES + 1, CLASSES): log transition table; the last row starts a text
     query: np.ndarray     # (CLASSES + 1, WIDTH)
     key: np.ndarray
@@ -142,17 +163,16 @@ class AttentionModel:
         np.exp(scores, out=scores)
         return (picked - np.log(scores.sum(axis=1))).reshape(wanted.shape)
 
-    def log10(self, texts: list[np.ndarray], block: int = 64) -> np.ndarray:
-        """Log10 probability of each text, given as its ids."""
-        ends = np.cumsum([len(t) for t in texts])
-        total = np.add.reduceat(self.share.logs(np.concatenate(texts)), np.append(0, ends[:-1]))
-        seen, real, wanted, used = windows([self.kind[t] for t in texts])
+    def logs(self, texts: list[np.ndarray], block: int = 64) -> np.ndarray:
+        """Log probability of each text's classes."""
+        seen, real, wanted, used = windows(texts)
         owner = np.repeat(np.arange(len(texts)), [-(-len(t) // STRIDE) for t in texts])
+        total = np.zeros(len(texts))
         for at in range(0, len(seen), block):
             part = slice(at, at + block)
             logs = np.where(used[part], self.class_logs(seen[part], real[part], wanted[part]), 0)
             np.add.at(total, owner[part], logs.sum(axis=1, dtype=np.float64))
-        return total / np.log(10)
+        return total
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -171,50 +191,36 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return np.maximum(seen, 0), seen >= 0, np.maximum(wanted, 0), wanted >= 0
 
 
-def class_ids(counts: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
-    """One class for each of the commonest ids; the others by the company that they keep in texts."""
+def class_ids(counts: np.ndarray, company: np.ndarray) -> np.ndarray:
+    """One class for each of the commonest first ids; the others by the words that they follow."""
     order = np.argsort(-counts, kind="stable")
-    kind = np.empty(len(counts), np.int32)
+    kind = np.full(len(counts), CLASSES - 1, np.int32)
     kind[order[:SINGLE]] = np.arange(SINGLE)
-    groups = CLASSES - SINGLE
-    near = np.zeros((len(counts), 2 * SINGLE), np.float32)
-    for text in texts:
-        k = np.where(np.isin(text, order[:SINGLE]), kind[text], -1)
-        company = np.bincount(k[k >= 0], minlength=SINGLE).astype(np.float32)
-        near[np.unique(text), :SINGLE] += company / max(company.sum(), 1)
-        np.add.at(near, (text[1:][k[:-1] >= 0], SINGLE + k[:-1][k[:-1] >= 0]), 1)
-    for half in (slice(0, SINGLE), slice(SINGLE, None)):
-        near[:, half] /= np.maximum(np.linalg.norm(near[:, half], axis=1, keepdims=True), 1e-9)
-    rest = order[SINGLE:]
-    known = rest[near[rest].any(axis=1)]
-    kind[rest] = CLASSES - 1
+    near = np.sqrt(company[order[SINGLE:]])
+    length = np.linalg.norm(near, axis=1)
+    known, near = order[SINGLE:][length > 0], (near[length > 0] / length[length > 0, None]).astype(np.float32)
+    groups = CLASSES - SINGLE - 1
     if len(known) > groups:
-        centre = near[known[np.linspace(0, len(known) - 1, groups - 1).astype(int)]]
+        centre = near[np.linspace(0, len(known) - 1, groups).astype(int)]
         for _ in range(10):
-            nearest = (near[known] @ centre.T).argmax(axis=1)
-            centre = np.array([near[known[nearest == g]].sum(axis=0) if (nearest == g).any() else centre[g]
-                               for g in range(groups - 1)])
-            centre /= np.maximum(np.linalg.norm(centre, axis=1, keepdims=True), 1e-9)
+            nearest = (near @ centre.T).argmax(axis=1)
+            centre = np.array([near[nearest == g].sum(axis=0) if (nearest == g).any() else centre[g] for g in range(groups)])
+            centre /= np.linalg.norm(centre, axis=1, keepdims=True)
         kind[known] = SINGLE + nearest
     return kind
 
 
-def train(share: Shares, mass: np.ndarray, texts: list[np.ndarray], steps: int = 800, batch: int = 48) -> AttentionModel:
-    """Fit the context part on ``texts`` (ids) by Adam; ``mass`` counts the classes in the corpus."""
+def train(step: np.ndarray, texts: list[np.ndarray], steps: int = 800, batch: int = 48) -> AttentionModel:
+    """Fit the context part on ``texts`` (classes) by Adam; ``step`` counts what follows each class in the corpus."""
     random = np.random.default_rng(0)
-    kind = share.kind
-    step = np.zeros((CLASSES + 1, CLASSES))
-    for text in texts:
-        k = kind[text]
-        np.add.at(step, (np.append(CLASSES, k[:-1]), k), 1)
-    prior = (mass + 1) / (mass + 1).sum()
+    prior = (step.sum(axis=0) + 1) / (step.sum() + CLASSES)
     step = np.log((step + 20 * prior) / (step.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
     table = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
-    model = AttentionModel(kind, share, step, table(CLASSES + 1, WIDTH), table(CLASSES + 1, WIDTH),
+    model = AttentionModel(step, table(CLASSES + 1, WIDTH), table(CLASSES + 1, WIDTH),
                            table(CLASSES + 1, WIDTH), table(WIDTH, CLASSES) / 10, np.zeros(2 * STRIDE, np.float32))
     if not texts:
         return model
-    seen, real, wanted, used = windows([kind[t] for t in texts])
+    seen, real, wanted, used = windows(texts)
     names = ("query", "key", "value", "out", "near")
     first, second = ({n: np.zeros_like(getattr(model, n)) for n in names} for _ in range(2))
     distance = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
@@ -265,94 +271,156 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def follows(docs: DataFrame, vocabulary: str, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Count over all ``docs`` how often a word of one kind follows a word of another.
+
+    ``before`` and ``after`` give the row and the column of a word by its first id; words of row -1
+    are left out as the word before.  A text's first word follows an end mark.
+    """
+    shape = int(before.max()) + 1, int(after.max()) + 1
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, total = subwords(vocabulary), np.zeros(shape[0] * shape[1], np.int64)
+        for batch in small_batches(batches):
+            ids = coder.first(chain([END], *map(words_of, batch.column(0).to_pylist())))
+            row = before[ids[:-1]].astype(np.int64)
+            np.add.at(total, (row * shape[1] + after[ids[1:]])[row >= 0], 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
+
+    found = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(np.asarray(found["pair"]), np.asarray(found["n"]), shape[0] * shape[1]).reshape(shape)
+
+
 def id_pairs(counts: DataFrame, vocabulary: str) -> DataFrame:
-    """How often each subword id follows another inside a word (-1: starts one), from word counts."""
+    """How often each subword id follows another inside a word, from word counts, and in how many words.
+
+    -1 comes before a word's first id; the size of the vocabulary stands for a word's end.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = subwords(vocabulary)
+        end = np.int32(coder.size).tobytes()
         for batch in batches:
-            ids = [np.frombuffer(coder[w], np.int32) for w in batch.column(0).to_pylist()]
-            if ids:
-                times = np.repeat(np.asarray(batch.column(1)), [len(i) for i in ids])
-                flat = np.concatenate(ids).astype(np.int64)
-                before = np.where(coder.starts[flat], -1, np.roll(flat, 1))
-                pairs, at = np.unique((before + 1) * coder.size + flat, return_inverse=True)
+            words = [coder[w] + end for w in batch.column(0).to_pylist()]
+            if words:
+                times = np.repeat(np.asarray(batch.column(1)), [len(w) // 4 for w in words])
+                flat = np.frombuffer(b"".join(words), np.int32).astype(np.int64)
+                before = np.roll(flat, 1)
+                before[before == coder.size] = -1
+                pairs, at = np.unique((before + 1) * (coder.size + 1) + flat, return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs // coder.size - 1), pa.array(pairs % coder.size),
-                     pa.array(np.bincount(at, times).astype(np.int64))], ["before", "id", "n"])
+                    [pa.array(pairs // (coder.size + 1) - 1), pa.array(pairs % (coder.size + 1)),
+                     pa.array(np.bincount(at, times).astype(np.int64)), pa.array(np.bincount(at))],
+                    ["before", "id", "n", "words"])
 
-    return (counts.mapInArrow(run, "before long, id long, n long")
-            .groupBy("before", "id").agg(F.sum("n").alias("n")))
+    return (counts.mapInArrow(run, "before long, id long, n long, words long")
+            .groupBy("before", "id").agg(F.sum("n").alias("n"), F.sum("words").alias("words")))
 
 
-def corpus_shares(counts: DataFrame, vocabulary: str, texts: list[np.ndarray]) -> tuple[Shares, np.ndarray]:
-    """Classes of ids and their shares, and the count of each class, over the whole corpus."""
+def corpus_shares(learned: DataFrame, counts: DataFrame, vocabulary: str) -> Shares:
+    """Classes of words and the shares of words in them, over the whole corpus."""
     coder = subwords(vocabulary)
     pairs = saved(id_pairs(counts, vocabulary), "id-pairs")
-    found = pairs.groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
-    total = np.full(coder.size, 0.5)
-    total[np.asarray(found["id"])] += np.asarray(found["n"])
-    kind = class_ids(total, texts)
-    mass = np.bincount(kind, total, CLASSES)
-    common = np.argsort(-total, kind="stable")[:BEFORE]
-    group = np.full(coder.size, len(common))
-    group[common] = np.arange(len(common))
-    own = F.col("before").isin(common.tolist()) | (F.col("before") < 0)
-    # At most BEFORE + 2 rows for each id of the vocabulary.
-    after = pairs.groupBy(F.when(own, F.col("before")).alias("before"), "id").agg(F.sum("n").alias("n")).toArrow()
-    before = np.asarray(after["before"].fill_null(-2))
-    ids, times = np.asarray(after["id"]), np.asarray(after["n"]).astype(np.float64)
-    groups = np.where(before == -1, len(common) + 1, np.where(before == -2, len(common), group[before]))
-    keys = groups * coder.size + ids
+    inside = F.col("before") >= 0
+
+    def by_id(rows: DataFrame, key: str, size: int, n: str = "n") -> np.ndarray:
+        found = rows.groupBy(key).agg(F.sum(n).alias("n")).toArrow()  # at most the vocabulary
+        return np.bincount(np.asarray(found[key]), np.asarray(found["n"]), size)
+
+    starts = by_id(pairs.where(~inside), "id", coder.size)
+    distinct = by_id(pairs.where(~inside), "id", coder.size, "words")
+    place = np.full(coder.size, -1)
+    place[np.argsort(-starts, kind="stable")[:COMPANY]] = np.arange(COMPANY)
+    kind = class_ids(starts, follows(learned, vocabulary, place, np.arange(coder.size)).T)
+    lead = np.where(coder.starts, starts + 0.5, 0)
+    lead = np.log(np.maximum(lead, 1e-9) / np.maximum(np.bincount(kind, lead, CLASSES), 1e-9)[kind])
+
+    common = np.argsort(-by_id(pairs.where(inside), "before", coder.size), kind="stable")[:BEFORE]
+    group = np.full(coder.size, BEFORE)
+    group[common] = np.arange(BEFORE)
+    own = F.when(F.col("before").isin(common.tolist()), F.col("before")).otherwise(-1)
+    # At most BEFORE + 1 rows for each id of the vocabulary.
+    after = pairs.where(inside).groupBy(own.alias("before"), "id").agg(F.sum("n").alias("n")).toArrow()
+    before, ids, times = (np.asarray(after[c]) for c in ("before", "id", "n"))
+    groups = np.where(before < 0, BEFORE, group[before])
+    keys = groups * (coder.size + 1) + ids
     order = np.argsort(keys)
-    totals = np.zeros((len(common) + 2, CLASSES))
-    np.add.at(totals, (groups, kind[ids]), times)
-    return Shares(coder.starts, kind, total / mass[kind], group, np.append(keys[order], 1 << 62),
-                  np.append(times[order], 0), totals), mass
+    whole = np.bincount(ids, times, coder.size + 1) + 0.5
+    return Shares(kind, lead, np.bincount(kind, starts, CLASSES), np.bincount(kind, distinct, CLASSES) + 1, group,
+                  whole / whole.sum(), np.append(keys[order], 1 << 62), np.append(times[order], 0),
+                  np.bincount(groups, times, BEFORE + 1))
 
 
 def score(docs: DataFrame, training: Column, vocabulary: str, sample: int = 2_000, common: int = 200_000) -> DataFrame:
     """Score every text under a model of the rows where ``training`` holds.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; scores are log10.
-    Null and empty texts consist of the end mark.  About ``sample`` training texts, drawn by a
-    hash, train the attention; all of them are counted.  The ``common`` commonest words are
-    looked up where a text is read, the others by a join.  Without training rows nothing is
-    known, and the scores are those of even counts.
+    Null and empty texts consist of the end mark.  Words, their subwords and what follows what are
+    counted over all training texts; the weights of the attention are fitted on about ``sample`` of
+    them, drawn by a hash.  The ``common`` commonest words are looked up where a text is read, the
+    others by a join.  Without training rows nothing is known, and the scores are those of even counts.
     """
     spark = docs.sparkSession
     learned = docs.where(training)
     counts = saved(word_counts(learned), "word-counts")
     whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
                        F.coalesce(F.max(F.when(F.col("word") == F.lit(END), F.col("n"))), F.lit(1)).alias("texts")).first()
+    share = corpus_shares(learned, counts, vocabulary)
+    before = share.kind.copy()
+    before[-1] = CLASSES  # the end mark, which comes before a text
+    step = np.zeros((CLASSES + 1, CLASSES))
+    found = follows(learned, vocabulary, before, share.kind)
+    step[:found.shape[0], :found.shape[1]] = found
     drawn = F.abs(F.xxhash64("doc_id") % 1_000_003) < 1_000_003 * sample / whole.texts
-    texts = [subwords(vocabulary).ids(words_of(r.text))
-             for r in learned.where(drawn).select("doc_id", "text").orderBy("doc_id").collect()]
-    model = spark.sparkContext.broadcast(train(*corpus_shares(counts, vocabulary, texts), texts))
-    top = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), top["n"].to_pylist())))
+    coder = subwords(vocabulary)
+    model = train(step, [share.kind[coder.first(words_of(r.text))]
+                         for r in learned.where(drawn).select("doc_id", "text").orderBy("doc_id").collect()])
+
     base = whole.tokens + 0.5 * (whole.words + 1)
+    top = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    words, times = top["word"].to_pylist(), np.asarray(top["n"]).astype(np.float64)
+    first_ids, added = share.unseen([coder[w] for w in words]) if words else (np.zeros(0, int), np.zeros(0))
+    # A last place, for words that are not among the common ones.
+    kinds = np.append(share.kind[first_ids], 0)
+    known = np.append(np.log10((times + 0.5) / base), 0)
+    own = np.append(np.logaddexp(np.log(times), added) - share.rest(first_ids), 0)
+    shared = spark.sparkContext.broadcast((model, share, dict(zip(words, range(len(words)))), kinds, known, own))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, look = subwords(vocabulary), known.value.get
+        coder, (model, share, place, kinds, known, own) = subwords(vocabulary), shared.value
         for batch in small_batches(batches, 200):
             texts = [words_of(t) for t in batch.column(1).to_pylist()]
-            found = [[look(w, 0) for w in words] for words in texts]
-            rare = [[w for w, n in zip(words, ns) if not n] for words, ns in zip(texts, found)]
-            ns = [np.array([n for n in x if n], np.float64) for x in found]
+            if not texts:
+                continue
+            sizes = np.array([len(t) for t in texts])
+            first = np.append(0, np.cumsum(sizes)[:-1])
+            flat = list(chain.from_iterable(texts))
+            at = np.fromiter(map(place.get, flat, repeat(len(place))), np.int64, len(flat))
+            kind, logs, missing = kinds[at], own[at], at == len(place)
+            rare = list(compress(flat, missing))
+            added = np.zeros(0)
+            if rare:
+                first_ids, added = share.unseen([coder[w] for w in rare])
+                kind[missing], logs[missing] = share.kind[first_ids], -share.rest(first_ids)
+            n_rare = np.add.reduceat(missing, first, dtype=np.int64)
+            lists = pa.array(np.append(0, np.cumsum(n_rare)), pa.int32())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(w) for w in texts], pa.int64()), pa.array([len(n) for n in ns], pa.int64()),
-                pa.array([float(np.log10((n + 0.5) / base).sum()) for n in ns], pa.float64()),
-                pa.array(model.value.log10([coder.ids(w) for w in texts]), pa.float64()),
-                pa.array(rare, pa.list_(pa.binary()))], ["doc_id", "n_tokens", "n_common", "common_score", "score", "rare"])
+                batch.column(0), pa.array(sizes), pa.array(sizes - n_rare), pa.array(np.add.reduceat(known[at], first)),
+                pa.array((np.add.reduceat(logs, first) + model.logs(np.split(kind, first[1:]))) / np.log(10)),
+                pa.ListArray.from_arrays(lists, pa.StructArray.from_arrays(
+                    [pa.array(rare, pa.binary()), pa.array(added, pa.float32())], ["word", "added"]))],
+                ["doc_id", "n_tokens", "n_common", "common_score", "common_own", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = saved(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, n_common long, common_score double, score double, rare array<binary>")
-        .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(
+        run, f"doc_id {kind}, n_tokens long, n_common long, common_score double, common_own double, "
+             "rare array<struct<word: binary, added: float>>").withColumn("row", F.monotonically_increasing_id()), "scored")
+    own_log = F.when(F.col("n").isNull(), F.col("added") / F.lit(np.log(10))).otherwise(F.log10(F.col("n") + F.exp("added")))
+    rare = (scored.select("row", F.inline("rare")).join(counts, "word", "left")
+            .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(own_log).alias("rare_own"), F.sum(
                 F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(base))).alias("rare_score")))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(whole.tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("common_own") + F.coalesce("rare_own", F.lit(0.0))).alias("score"))

@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -202,13 +203,44 @@ def test_language_model(docs, none):
     assert language_model.score(none, F.lit(True), vocabulary).count() == 0
 
 
-def test_probabilities_of_the_next_id_add_up_to_one():
-    starts, kind = np.array([True, False, False, True]), np.array([0, 1, 1, 2])
-    total = np.zeros((2, language_model.CLASSES))
-    total[0, 1], total[1, 0], total[1, 2] = 5, 3, 2
-    share = language_model.Shares(starts, kind, np.array([1, .25, .75, 1]), np.zeros(4, int),
-                                  np.array([1, 2, 4, 7, 1 << 62]), np.array([4, 1, 3, 2, 0.0]), total)
-    assert np.exp(share.logs(np.array([0, 1]))[1]) + np.exp(share.logs(np.array([0, 2]))[1]) == pytest.approx(1)
+def test_shares_of_all_words_of_a_class_add_up_to_one():
+    # Ids 0 and 3 start words, 1 and 2 continue them, 4 is a word's end; longer words share what is left.
+    whole, times = np.array([0, .25, .25, 0, .5]), np.array([4, 1, 3, 2, 0.0])
+    share = language_model.Shares(np.array([0, 1, 1, 0]), np.log([.25, 1e-9, 1e-9, .75]), np.array([10, 0]), np.array([3, 1]),
+                                  np.array([0, 1, 1, 0]), whole, np.array([1, 4, 6, 9, 1 << 62]), times, np.array([5, 5]))
+    words = [np.array((i, *rest), np.int32).tobytes() for i in (0, 3) for n in range(9) for rest in product((1, 2), repeat=n)]
+    first_ids, added = share.unseen(words)
+    counted = np.zeros(len(words))
+    counted[[0, 5]] = 6, 4
+    total = (np.exp(np.logaddexp(np.log(np.maximum(counted, 1e-300)), added) - share.rest(first_ids))).sum()
+    assert 0.97 < total < 1
+
+
+def test_each_word_is_scored_once_with_what_comes_before():
+    random = np.random.default_rng(3)
+    texts = [random.integers(0, language_model.CLASSES, n).astype(np.int32) for n in (1, 31, 32, 33, 150)]
+    step = random.integers(0, 9, (language_model.CLASSES + 1, language_model.CLASSES)).astype(float)
+    model, half = language_model.train(step, texts, steps=30), language_model.STRIDE
+    for text, found in zip(texts, model.logs(texts)):
+        seen, total = np.append(language_model.CLASSES, text), 0.0
+        for i, wanted in enumerate(text):
+            past = np.arange(max(0, i // half * half - half), i + 1)
+            weight = model.key[seen[past]] @ model.query[seen[i]] / np.sqrt(language_model.WIDTH) + model.near[i - past]
+            weight = np.exp(weight - weight.max())
+            scores = model.step[seen[i]] + weight / weight.sum() @ model.value[seen[past]] @ model.out
+            total += scores[wanted] - np.log(np.exp(scores).sum())
+        assert found == pytest.approx(total, rel=1e-4)
+
+
+def test_context_beats_word_counts_on_texts_that_were_not_learned(spark):
+    random = np.random.default_rng(5)
+    topics = [[f"{a}{b}" for a in stems for b in ("ing", "ed", "er", "s")]
+              for stems in (("walk", "talk", "play"), ("bank", "lend", "trad"), ("cook", "bak", "fry"))]
+    texts = [(i, " ".join(random.choice(topics[i % 3], 60))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    held = language_model.score(docs, F.col("doc_id") % 5 != 1, vocabulary, common=10).where("doc_id % 5 = 1").collect()
+    assert len(held) == 120 and all(r.score > r.base_score + 10 for r in held)
 
 
 def test_licenses(spark, none):
@@ -258,7 +290,6 @@ def test_main_text(spark):
 
 
 def test_tree_marginals_match_enumeration():
-    from itertools import product
     tree = main_text.parse("<div class=post><p>Some words.</p><ul><li>a</ul></div>")
     model = main_text.TreeModel(np.linspace(-1, 1, main_text.WIDTH), 0.7, -1.3)
     own = [sum(model.weights[i] * x for i, x in f) for f in tree.found]
