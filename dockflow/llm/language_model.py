@@ -38,7 +38,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END = b"\n"  # no word holds white space, so a line break can stand for the end of a text
 STRIDE, WIDTH, CLASSES, SINGLE = 32, 16, 256, 192
 COMPANY = 64  # the commonest first ids, by which the company of the others is told
-BEFORE = 500  # ids that are told apart as the one before in a word; the others count as one
+BEFORE = 1_000  # ids that are told apart as the one before in a word; the others count as one
 TRUST = 3.0  # weight of an id's overall share against counts after a given id
 CACHED_WORDS = 500_000
 
@@ -332,15 +332,16 @@ def corpus_shares(learned: DataFrame, counts: DataFrame, vocabulary: str) -> Sha
     place = np.full(coder.size, -1)
     place[np.argsort(-starts, kind="stable")[:COMPANY]] = np.arange(COMPANY)
     kind = class_ids(starts, follows(learned, vocabulary, place, np.arange(coder.size)).T)
-    lead = np.where(coder.starts, starts + 0.5, 0)
+    # Spelling is learned from distinct words: it serves for words that are rare or new.
+    lead = np.where(coder.starts, distinct + 0.5, 0)
     lead = np.log(np.maximum(lead, 1e-9) / np.maximum(np.bincount(kind, lead, CLASSES), 1e-9)[kind])
 
-    common = np.argsort(-by_id(pairs.where(inside), "before", coder.size), kind="stable")[:BEFORE]
+    common = np.argsort(-by_id(pairs.where(inside), "before", coder.size, "words"), kind="stable")[:BEFORE]
     group = np.full(coder.size, BEFORE)
     group[common] = np.arange(BEFORE)
     own = F.when(F.col("before").isin(common.tolist()), F.col("before")).otherwise(-1)
     # At most BEFORE + 1 rows for each id of the vocabulary.
-    after = pairs.where(inside).groupBy(own.alias("before"), "id").agg(F.sum("n").alias("n")).toArrow()
+    after = pairs.where(inside).groupBy(own.alias("before"), "id").agg(F.sum("words").alias("n")).toArrow()
     before, ids, times = (np.asarray(after[c]) for c in ("before", "id", "n"))
     groups = np.where(before < 0, BEFORE, group[before])
     keys = groups * (coder.size + 1) + ids
