@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import (distances, feed, graph, history, models, nearest as nr, outcomes, planning, stations as st,
+from dockflow.operators import (balances, distances, feed, graph, history, models, nearest as nr, outcomes, planning, stations as st,
                                 trips as tr)
 from dockflow.jobs import ingest
 from dockflow.session import new_run_dir
@@ -373,6 +373,26 @@ def network_kpis_daily(spark: SparkSession, root: str) -> DataFrame:
                                       tb.station_status(spark, root))
 
 
+def rides_under_way_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The most rides under way at once on each day, and when."""
+    return balances.rides_under_way_daily(tb.trips(spark, root))
+
+
+def station_stock_needs_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles and docks that each station needs so that no rider of a day meets it empty or full."""
+    return balances.station_stock_needs_daily(tb.trips(spark, root), tb.stations(spark, root))
+
+
+def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles that came to or left a station without a trip, between successive reports."""
+    return balances.inventory_reconciliation(tb.station_status(spark, root), tb.trips(spark, root))
+
+
+def rider_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """How many riders of each week's newcomers ride again in later weeks."""
+    return balances.rider_retention_weekly(tb.trips(spark, root), tb.read_table(spark, root, "trip_riders"))
+
+
 def answers_as_known(spark: SparkSession, root: str) -> DataFrame:
     """The app's answers to all requests, from the reports received by the time of each."""
     return nr.answer_requests(tb.requests(spark, root), tb.stations(spark, root), tb.station_status(spark, root),

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("stations", "station_status", "trips", "requests", "station_snapshots", "refused_returns")
+TABLES = ("stations", "station_status", "trips", "requests", "station_snapshots", "refused_returns", "trip_riders")
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

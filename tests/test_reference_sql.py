@@ -17,14 +17,16 @@ def test_query_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["active_by_region", "latest_availability", "od_matrix",
                                   "trips_cube", "availability_changes", "feed_gaps",
                                   "station_rank_in_region", "station_history", "station_report_by_snapshot",
-                                  "lost_returns_by_station", "network_kpis_daily"])
+                                  "lost_returns_by_station", "network_kpis_daily", "rides_under_way_daily",
+                                  "station_stock_needs_daily", "inventory_reconciliation", "rider_retention_weekly"])
 def test_matches_on_dirty_data(spark, data_dir, name):
     root = f"{data_dir.rstrip('/')}/odd"
     assert_same(getattr(batch, name)(spark, root), SQL[name], root)
 
 
 @pytest.mark.parametrize("name", ["station_flows_daily", "availability_hourly", "empty_minutes_daily",
-                                  "peak_hour_by_station"])
+                                  "peak_hour_by_station", "rides_under_way_daily", "station_stock_needs_daily",
+                                  "rider_retention_weekly"])
 def test_days_and_hours_are_utc_whatever_the_session_zone(spark, sf001, name):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
