@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from dockflow.llm.bpe import small_batches
 from dockflow.plans.components import connected_components
-from dockflow.session import saved
+from dockflow.session import saved, shuffled
 
 WORDS, SEED, MOST_APART, CROWD = 3, 42, 2, 64
 BLOCK = 1 << 16  # shingles whose bits are counted at once
@@ -79,10 +79,10 @@ def links(prints: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints at most two bits apart that connect all such pairs."""
     keys = bits(prints).select("fingerprint", without_bit().alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = saved(keys.join(sizes, "key"), "simhash-keys")
+    met = saved(keys.join(shuffled(sizes), "key"), "simhash-keys")
     few = met.where(F.col("n") <= CROWD)
     pairs = few.select("key", F.col("fingerprint").alias("a")).join(
-        few.select("key", F.col("fingerprint").alias("b")), "key").where("a < b").where(
+        shuffled(few.select("key", F.col("fingerprint").alias("b"))), "key").where("a < b").where(
         F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_APART).select("a", "b")
     many = met.where(F.col("n") > CROWD).select("fingerprint").distinct()
     near = many.select("fingerprint", F.col("fingerprint").alias("middle")).union(
@@ -101,10 +101,10 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     """
     placed = saved(fingerprints(docs), "fingerprints")
     prints = saved(placed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    groups = connected_components(links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
-    grouped = saved(prints.join(groups, "fingerprint", "left").withColumn(
+    groups = connected_components(saved(links(prints.select("fingerprint")), "links")).withColumnRenamed("node", "fingerprint")
+    grouped = saved(prints.join(shuffled(groups), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")), "fingerprint-groups")
     first = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = grouped.join(first, "component").select("fingerprint", "component_id")
-    return placed.join(found, "fingerprint").select(
+    found = grouped.join(shuffled(first), "component").select("fingerprint", "component_id")
+    return placed.join(shuffled(found), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.session import saved
+from dockflow.session import saved, shuffled
 
 
 def _relinked(around: DataFrame) -> DataFrame:
     """Link every node of ``around`` (node, other) to the smallest of its neighbours and itself."""
     least = around.groupBy("node").agg(F.min("other").alias("least"))
-    return around.join(least.select(F.col("node").alias("at"), F.least("node", "least").alias("least")),
+    return around.join(shuffled(least.select(F.col("node").alias("at"), F.least("node", "least").alias("least"))),
                        F.col("node") == F.col("at"))
 
 
@@ -38,4 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = _relinked(large)
         edges = saved(small.select(F.col("other").alias("node"), F.col("least").alias("other"))
                       .union(small.select("node", "least")).where("node <> other").distinct(), "small-star")
-    return nodes.join(edges, "node", "left").select("node", F.coalesce("other", "node").alias("component"))
+    return nodes.join(shuffled(edges), "node", "left").select("node", F.coalesce("other", "node").alias("component"))

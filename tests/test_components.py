@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from dockflow.llm.simhash import linked_groups
 from dockflow.operators.graph import trip_network_components
 from dockflow.plans.components import connected_components
 
@@ -32,3 +35,12 @@ def test_random_graph_with_a_hub(spark):
         low, high = sorted((root(a), root(b)))
         parent[high] = low
     assert components(spark, links) == {n: root(n) for n in parent}
+
+
+def test_links_are_never_broadcast(spark):
+    """Few bytes in a file can be many rows: such tables stay out of the memory of Spark's driver."""
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), F.col("id") % 7).alias("text"))
+    links = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    for found in (connected_components(links), linked_groups(docs)):
+        assert found.count() >= 50
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
