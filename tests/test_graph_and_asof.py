@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from dockflow.functions.geodesy import vincenty_arrays
-from dockflow.operators import graph
+from dockflow.operators import asof, graph
 from dockflow.operators import nearest as nr
 from dockflow.sources import tables as tb
 
@@ -75,3 +75,18 @@ def test_request_time_search_matches_replay(spark, sf001):
         expected += [(q.request_id, i + 1, int(a), round(b, 4), int(c))
                      for i, (a, b, c) in enumerate(zip(o.sid, o.d, o.v))]
     assert got == sorted(expected)
+
+
+def test_known_reports_count_from_their_very_moment_and_take_one_row_a_day(spark):
+    """A made-up station: a report of the first day, and two received on the eleventh."""
+    at = lambda day, hour: dt.datetime(2026, 1, day, hour)
+    feed = spark.createDataFrame([(1, 7, at(1, 8), at(1, 9), 5, 0), (2, 7, at(11, 8), at(11, 9), 6, 0), (3, 7, at(10, 8), at(11, 10), 7, 0)],
+                                 "event_id long, station_id long, reported_at timestamp, received_at timestamp, "
+                                 "devices_available int, docks_available int")
+    moments = [at(1, 8), at(1, 9), at(5, 0), at(11, 8), at(11, 9), at(11, 11), at(12, 0)]
+    pairs = spark.createDataFrame([(i, 7, t) for i, t in enumerate(moments)], "n long, station_id long, asked_at timestamp")
+    reports = asof.dated_reports(feed)
+    by_day = asof.known_by_day(reports, (at(12, 0) - dt.datetime(1970, 1, 1)).days)
+    assert by_day.count() == 12
+    found = asof.attach_known(pairs, reports, by_day, "asked_at").select("n", "known.event_id").collect()
+    assert {r.n: r.event_id for r in found} == {0: None, 1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 2}
