@@ -6,9 +6,10 @@ the class:
 
 * shares come from counts of words over the whole training corpus, and for rare and unknown words from
   counts of which id follows which inside words;
-* the context part is one causal attention head over the first ids of the preceding words, by class,
-  added to the classes' transition table, which is counted over the whole training corpus.  The weights
-  of the attention are trained in numpy on windows of a bounded sample.
+* the context part is one causal attention head over the first ids of the preceding words, by class.
+  It raises or lowers topics, which are groups of classes, against the classes' transition table, which
+  is counted over the whole training corpus.  The weights of the attention start from a few texts; then
+  groups of all training texts each go on from there, and the mean of what they learned counts.
 
 Texts are scored in windows of twice ``STRIDE`` words that overlap by half: each word is scored once,
 with at least ``STRIDE`` words before it where the text has them.
@@ -21,7 +22,7 @@ from __future__ import annotations
 import base64
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 from itertools import chain, compress, repeat
 
@@ -37,10 +38,13 @@ from dockflow.session import saved
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = b"\n"  # no word holds white space, so a line break can stand for the end of a text
 STRIDE, WIDTH, CLASSES, SINGLE = 32, 16, 256, 192
+TOPICS = 32  # groups of classes that the attention tells apart
 COMPANY = 64  # the commonest first ids, by which the company of the others is told
 BEFORE = 1_000  # ids that are told apart as the one before in a word; the others count as one
 TRUST = 3.0  # weight of an id's overall share against counts after a given id
 CACHED_WORDS = 500_000
+MARK = b"\xff" * 4  # ends a word's packed ids; no id comes near it
+GROUP_WORDS = 500_000  # words of the texts that are learned from one after the other
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -70,10 +74,6 @@ class Subwords(dict):
             self[word] = packed
         return packed
 
-    def first(self, words: Iterable[bytes]) -> np.ndarray:
-        """The first id of each word."""
-        return np.frombuffer(b"".join([self[w][:4] for w in words]), np.int32)
-
 
 @lru_cache(maxsize=1)
 def subwords(path: str) -> Subwords:
@@ -119,34 +119,35 @@ class Shares:
         return np.log(self.mass[kind] + self.distinct[kind])
 
 
+DISTANCE = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)  # from each later place of a window to all
+LEARNED = ("query", "key", "value", "lift", "near")
+
+
 @dataclass
 class AttentionModel:
     """Tables of the context part, which gives the class of the next word."""
 
     step: np.ndarray      # (CLASSES + 1, CLASSES): log transition table; the last row starts a text
+    topic: np.ndarray     # class -> topic
     query: np.ndarray     # (CLASSES + 1, WIDTH)
     key: np.ndarray
     value: np.ndarray
-    out: np.ndarray       # (WIDTH, CLASSES)
+    lift: np.ndarray      # (WIDTH, TOPICS): what the context adds to the logs of a topic's classes
     near: np.ndarray      # bias of each distance, 0 to 2 * STRIDE - 1
 
-    def attend(self, seen: np.ndarray, real: np.ndarray):
-        """Attention of the later half of each window over all of it; ``real`` is false before a text."""
-        q, k, v = self.query[seen[:, STRIDE:]], self.key[seen], self.value[seen]
-        distance = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
-        mask = np.where(distance >= 0, self.near[np.maximum(distance, 0)], -1e9).astype(np.float32)
-        weight = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + mask
-        weight += np.where(real, np.float32(0), np.float32(-1e9))[:, None, :]
-        weight = np.exp(weight - weight.max(axis=2, keepdims=True))
-        weight /= weight.sum(axis=2, keepdims=True)
-        return q, k, v, weight, weight @ v
+    @property
+    def out(self) -> np.ndarray:
+        """What the context adds to the log of each class."""
+        return self.lift[:, self.topic]
+
+    @cached_property
+    def base(self) -> np.ndarray:
+        """Share of each topic after each class, without the context."""
+        return (np.exp(self.step) @ (self.topic[:, None] == np.arange(TOPICS))).astype(np.float32)
 
     @cached_property
     def mask(self) -> np.ndarray:
-        """Bias by distance, lowered so that no exponential can overflow; later ids are out of sight."""
-        highest = (self.query @ self.key.T).max() / np.sqrt(WIDTH) + self.near.max()
-        distance = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
-        return np.where(distance >= 0, self.near[np.maximum(distance, 0)] + 40 - highest, -1e9).astype(np.float32)
+        return attention_mask(self.query, self.key, self.near)
 
     def class_logs(self, seen: np.ndarray, real: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Log probability of each wanted class in the later half of each window."""
@@ -157,11 +158,12 @@ class AttentionModel:
             weight *= real[:, None, :]
         context = weight @ self.value[seen]
         context = (context / weight.sum(axis=2, keepdims=True)).reshape(-1, WIDTH)
-        scores = self.step[seen[:, STRIDE:].ravel()]
-        scores += context @ self.out
-        picked = scores[np.arange(len(scores)), wanted.ravel()]
-        np.exp(scores, out=scores)
-        return (picked - np.log(scores.sum(axis=1))).reshape(wanted.shape)
+        last, wanted_class = seen[:, STRIDE:].ravel(), wanted.ravel()
+        lift = context @ self.lift
+        picked = self.step[last, wanted_class] + lift[np.arange(len(lift)), self.topic[wanted_class]]
+        np.exp(lift, out=lift)
+        lift *= self.base[last]
+        return (picked - np.log(lift.sum(axis=1))).reshape(wanted.shape)
 
     def logs(self, texts: list[np.ndarray], block: int = 64) -> np.ndarray:
         """Log probability of each text's classes."""
@@ -174,6 +176,45 @@ class AttentionModel:
             np.add.at(total, owner[part], logs.sum(axis=1, dtype=np.float64))
         return total
 
+    def slopes(self, seen: np.ndarray, real: np.ndarray, wanted: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean loss of the later halves of some windows, by table."""
+        root = np.float32(np.sqrt(WIDTH))
+        last, wanted, used = seen[:, STRIDE:], wanted.ravel(), used.ravel()
+        q, k, v = self.query[last] / root, self.key[seen], self.value[seen]
+        weight = q @ k.transpose(0, 2, 1)
+        weight += attention_mask(self.query, self.key, self.near)
+        np.exp(weight, out=weight)
+        if not real.all():
+            weight *= real[:, None, :]
+        whole = weight.sum(axis=2, keepdims=True)
+        context = weight @ v / whole
+        flat = context.reshape(-1, WIDTH)
+        error = flat @ self.lift
+        np.exp(error, out=error)
+        error *= self.base[last.ravel()]
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(wanted)), self.topic[wanted]] -= 1
+        error *= (used / max(used.sum(), 1))[:, None].astype(np.float32)
+        back = (error @ self.lift.T).reshape(context.shape) / whole
+        pull = back @ v.transpose(0, 2, 1)
+        pull -= (back * context).sum(axis=2, keepdims=True)
+        pull *= weight
+        return {"query": added_up(last, pull @ k / root), "key": added_up(seen, pull.transpose(0, 2, 1) @ q),
+                "value": added_up(seen, weight.transpose(0, 2, 1) @ back), "lift": flat.T @ error,
+                "near": np.bincount(np.maximum(DISTANCE, 0).ravel(), pull.sum(axis=0).ravel(), 2 * STRIDE)}
+
+
+def attention_mask(query: np.ndarray, key: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Bias by distance, lowered so that no exponential can overflow; later ids are out of sight."""
+    highest = (query @ key.T).max() / np.sqrt(WIDTH) + near.max()
+    return np.where(DISTANCE >= 0, near[np.maximum(DISTANCE, 0)] + 40 - highest, -1e9).astype(np.float32)
+
+
+def added_up(kinds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each class."""
+    places = (kinds.ravel()[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+    return np.bincount(places, rows.ravel(), (CLASSES + 1) * WIDTH).reshape(-1, WIDTH)
+
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Cut class sequences into overlapping windows: preceding classes, wanted ones, and what is padding."""
@@ -210,45 +251,71 @@ def class_ids(counts: np.ndarray, company: np.ndarray) -> np.ndarray:
     return kind
 
 
-def train(step: np.ndarray, texts: list[np.ndarray], steps: int = 800, batch: int = 48) -> AttentionModel:
-    """Fit the context part on ``texts`` (classes) by Adam; ``step`` counts what follows each class in the corpus."""
-    random = np.random.default_rng(0)
-    prior = (step.sum(axis=0) + 1) / (step.sum() + CLASSES)
-    step = np.log((step + 20 * prior) / (step.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
-    table = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
-    model = AttentionModel(step, table(CLASSES + 1, WIDTH), table(CLASSES + 1, WIDTH),
-                           table(CLASSES + 1, WIDTH), table(WIDTH, CLASSES) / 10, np.zeros(2 * STRIDE, np.float32))
+def topics(step: np.ndarray) -> np.ndarray:
+    """A topic for each class, by what it follows and what follows it."""
+    after, mass = step[:CLASSES], step.sum(axis=0)
+    near = np.sqrt(np.hstack([after / np.maximum(after.sum(axis=1, keepdims=True), 1), after.T / np.maximum(mass, 1)[:, None]]))
+    centre = near[np.argsort(-mass, kind="stable")[:TOPICS]]
+    for _ in range(20):
+        nearest = (near @ centre.T / np.maximum(np.linalg.norm(centre, axis=1), 1e-9)).argmax(axis=1)
+        share = (nearest == np.arange(TOPICS)[:, None]) * mass
+        centre = np.where(share.any(axis=1)[:, None], share @ near, centre)
+    return nearest
+
+
+def fit(model: AttentionModel, texts: list[np.ndarray], rate: float, steps: int | None = None, batch: int = 48) -> AttentionModel:
+    """Go on training the attention by Adam on windows of ``texts`` (classes): once over all, or for ``steps``."""
     if not texts:
         return model
     seen, real, wanted, used = windows(texts)
-    names = ("query", "key", "value", "out", "near")
-    first, second = ({n: np.zeros_like(getattr(model, n)) for n in names} for _ in range(2))
-    distance = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
+    random = np.random.default_rng(0)
+    steps = steps or -(-len(seen) // batch)
+    order = np.concatenate([random.permutation(len(seen)) for _ in range(-(-steps * batch // len(seen)))])
+    first, second = ({n: np.zeros_like(getattr(model, n)) for n in LEARNED} for _ in range(2))
     for t in range(1, steps + 1):
-        pick = random.integers(0, len(seen), batch)
-        s, y, u = seen[pick], wanted[pick].ravel(), used[pick].ravel()
-        q, k, v, weight, context = model.attend(s, real[pick])
-        flat = context.reshape(-1, WIDTH)
-        error = model.step[s[:, STRIDE:].ravel()] + flat @ model.out
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(y)), y] -= 1
-        error *= (u / max(u.sum(), 1))[:, None].astype(np.float32)
-        back = (error @ model.out.T).reshape(context.shape)
-        pull = back @ v.transpose(0, 2, 1)
-        pull = weight * (pull - (pull * weight).sum(axis=2, keepdims=True))
-        slope = {n: np.zeros_like(getattr(model, n)) for n in names}
-        slope["out"] = flat.T @ error
-        np.add.at(slope["value"], s, weight.transpose(0, 2, 1) @ back)
-        np.add.at(slope["query"], s[:, STRIDE:], pull @ k / np.float32(np.sqrt(WIDTH)))
-        np.add.at(slope["key"], s, pull.transpose(0, 2, 1) @ q / np.float32(np.sqrt(WIDTH)))
-        np.add.at(slope["near"], np.maximum(distance, 0), pull.sum(axis=0))
-        rate = 0.02 * min(1, t / 50) * (1 - t / (steps + 1))
-        for n in names:
+        pick = order[(t - 1) * batch:t * batch]
+        slope = model.slopes(seen[pick], real[pick], wanted[pick], used[pick])
+        pace = rate * min(1, t / 50) * (1 - t / (steps + 1))
+        for n in LEARNED:
             first[n] = 0.9 * first[n] + 0.1 * slope[n]
             second[n] = 0.99 * second[n] + 0.01 * slope[n] ** 2
             change = first[n] / (1 - 0.9 ** t) / (np.sqrt(second[n] / (1 - 0.99 ** t)) + 1e-8)
-            setattr(model, n, (getattr(model, n) - rate * change).astype(np.float32))
+            setattr(model, n, (getattr(model, n) - pace * change).astype(np.float32))
+    return model
+
+
+def train(step: np.ndarray, texts: list[np.ndarray], steps: int = 800) -> AttentionModel:
+    """A context part that starts from ``texts`` (classes); ``step`` counts what follows each class in the corpus."""
+    random = np.random.default_rng(0)
+    prior = (step.sum(axis=0) + 1) / (step.sum() + CLASSES)
+    logs = np.log((step + 20 * prior) / (step.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
+    table = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
+    model = AttentionModel(logs, topics(step), table(CLASSES + 1, WIDTH), table(CLASSES + 1, WIDTH),
+                           table(CLASSES + 1, WIDTH), table(WIDTH, TOPICS) / 10, np.zeros(2 * STRIDE, np.float32))
+    return fit(model, texts, 0.02, steps)
+
+
+def train_on_all(model: AttentionModel, texts: DataFrame, kinds: np.ndarray, words: int) -> AttentionModel:
+    """Go on from ``model`` over all ``texts`` (see :func:`coded`), which hold so many ``words``.
+
+    Hashed groups of texts are learned from side by side, each once; every weight becomes the mean
+    over the groups, by their words.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("doc_id", "ascending"), ("codes", "ascending")])
+        learned = [kinds[np.frombuffer(c, np.int32)] for c in group["codes"].to_pylist()]
+        own = fit(replace(model), learned, 0.01)
+        weights = np.concatenate([*(getattr(own, n).ravel() for n in LEARNED), [1]]) * sum(map(len, learned))
+        return pa.table({"place": np.arange(len(weights)), "total": weights})
+
+    found = (texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(words // GROUP_WORDS + 1)).alias("part"), "doc_id", "codes")
+             .groupBy("part").applyInArrow(run, "place long, total double")
+             .groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow())
+    total = np.asarray(found["total"])
+    if len(total):
+        ends = np.cumsum([getattr(model, n).size for n in LEARNED])
+        for n, mean in zip(LEARNED, np.split(total[:-1] / total[-1], ends[:-1])):
+            setattr(model, n, mean.reshape(getattr(model, n).shape).astype(np.float32))
     return model
 
 
@@ -271,24 +338,59 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def follows(docs: DataFrame, vocabulary: str, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Count over all ``docs`` how often a word of one kind follows a word of another.
+def coded(docs: DataFrame, training: Column, words: list[bytes], vocabulary: str) -> DataFrame:
+    """Every text as int32 codes of its words, packed, and whether it is a ``training`` text.
+
+    A word's code is its place in ``words``, or else its first subword id, counted on from there.  Words
+    that are not among ``words`` are also given as such in ``rare``, each with a blank after it, and by
+    their packed subword ids in ``rare_ids``, each with ``MARK`` after them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(words, range(len(words)))))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, place = subwords(vocabulary), shared.value
+        for batch in small_batches(batches):
+            texts = [words_of(t) for t in batch.column(2).to_pylist()]
+            flat = list(chain.from_iterable(texts))
+            codes = np.fromiter(map(place.get, flat, repeat(-1)), np.int32, len(flat))
+            missing = codes < 0
+            rare = list(compress(flat, missing))
+            ids = [coder[w] for w in rare]
+            codes[missing] = np.frombuffer(b"".join([i[:4] for i in ids]), np.int32) + len(place)
+            ends = np.append(0, np.cumsum([len(t) for t in texts], dtype=np.int64))
+            bounds = np.append(0, np.cumsum(missing))[ends].tolist()
+            parts = [slice(*b) for b in zip(bounds, bounds[1:])]
+            packed = codes.tobytes()
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1),
+                pa.array([packed[4 * a:4 * b] for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary()),
+                pa.array([b"".join([w + b" " for w in rare[p]]) for p in parts], pa.binary()),
+                pa.array([b"".join([i + MARK for i in ids[p]]) for p in parts], pa.binary())],
+                ["doc_id", "learned", "codes", "rare", "rare_ids"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("learned"), "text").mapInArrow(
+        run, f"doc_id {kind}, learned boolean, codes binary, rare binary, rare_ids binary")
+
+
+def follows(texts: DataFrame, end: int, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Count over all ``texts`` (see :func:`coded`) how often a word of one kind follows a word of another.
 
-    ``before`` and ``after`` give the row and the column of a word by its first id; words of row -1
-    are left out as the word before.  A text's first word follows an end mark.
+    ``before`` and ``after`` give the row and the column of a word by its code; words of row -1
+    are left out as the word before.  A text's first word follows an end mark, whose code is ``end``.
     """
     shape = int(before.max()) + 1, int(after.max()) + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, total = subwords(vocabulary), np.zeros(shape[0] * shape[1], np.int64)
+        total = np.zeros(shape[0] * shape[1], np.int64)
         for batch in small_batches(batches):
-            ids = coder.first(chain([END], *map(words_of, batch.column(0).to_pylist())))
-            row = before[ids[:-1]].astype(np.int64)
-            np.add.at(total, (row * shape[1] + after[ids[1:]])[row >= 0], 1)
+            codes = np.frombuffer(b"".join([np.int32(end).tobytes(), *batch.column(0).to_pylist()]), np.int32)
+            row = before[codes[:-1]].astype(np.int64)
+            np.add.at(total, (row * shape[1] + after[codes[1:]])[row >= 0], 1)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
 
-    found = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.select("codes").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(np.asarray(found["pair"]), np.asarray(found["n"]), shape[0] * shape[1]).reshape(shape)
 
 
@@ -317,8 +419,11 @@ def id_pairs(counts: DataFrame, vocabulary: str) -> DataFrame:
             .groupBy("before", "id").agg(F.sum("n").alias("n"), F.sum("words").alias("words")))
 
 
-def corpus_shares(learned: DataFrame, counts: DataFrame, vocabulary: str) -> Shares:
-    """Classes of words and the shares of words in them, over the whole corpus."""
+def corpus_shares(texts: DataFrame, end: int, first_ids: np.ndarray, counts: DataFrame, vocabulary: str) -> Shares:
+    """Classes of words and the shares of words in them, over the whole corpus.
+
+    ``first_ids`` gives the first id of a word by its code in ``texts`` (see :func:`coded`).
+    """
     coder = subwords(vocabulary)
     pairs = saved(id_pairs(counts, vocabulary), "id-pairs")
     inside = F.col("before") >= 0
@@ -331,7 +436,7 @@ def corpus_shares(learned: DataFrame, counts: DataFrame, vocabulary: str) -> Sha
     distinct = by_id(pairs.where(~inside), "id", coder.size, "words")
     place = np.full(coder.size, -1)
     place[np.argsort(-starts, kind="stable")[:COMPANY]] = np.arange(COMPANY)
-    kind = class_ids(starts, follows(learned, vocabulary, place, np.arange(coder.size)).T)
+    kind = class_ids(starts, follows(texts, end, place[first_ids], first_ids).T)
     # Spelling is learned from distinct words: it serves for words that are rare or new.
     lead = np.where(coder.starts, distinct + 0.5, 0)
     lead = np.log(np.maximum(lead, 1e-9) / np.maximum(np.bincount(kind, lead, CLASSES), 1e-9)[kind])
@@ -352,68 +457,69 @@ def corpus_shares(learned: DataFrame, counts: DataFrame, vocabulary: str) -> Sha
                   np.bincount(groups, times, BEFORE + 1))
 
 
-def score(docs: DataFrame, training: Column, vocabulary: str, sample: int = 2_000, common: int = 200_000) -> DataFrame:
+def score(docs: DataFrame, training: Column, vocabulary: str, start: int = 2_000, common: int = 200_000) -> DataFrame:
     """Score every text under a model of the rows where ``training`` holds.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; scores are log10.
     Null and empty texts consist of the end mark.  Words, their subwords and what follows what are
-    counted over all training texts; the weights of the attention are fitted on about ``sample`` of
-    them, drawn by a hash.  The ``common`` commonest words are looked up where a text is read, the
-    others by a join.  Without training rows nothing is known, and the scores are those of even counts.
+    counted over all training texts, and the attention learns from all of them too; its weights start
+    from about ``start`` of them, drawn by a hash.  The ``common`` commonest words are looked up where a
+    text is read, the others by a join.  Without training rows nothing is known, and the scores are those
+    of even counts.
     """
     spark = docs.sparkSession
-    learned = docs.where(training)
-    counts = saved(word_counts(learned), "word-counts")
+    counts = saved(word_counts(docs.where(training)), "word-counts")
     whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
                        F.coalesce(F.max(F.when(F.col("word") == F.lit(END), F.col("n"))), F.lit(1)).alias("texts")).first()
-    share = corpus_shares(learned, counts, vocabulary)
-    before = share.kind.copy()
-    before[-1] = CLASSES  # the end mark, which comes before a text
+    top = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    words, times = top["word"].to_pylist(), np.asarray(top["n"]).astype(np.float64)
+    coder = subwords(vocabulary)
+    ids = [coder[w] for w in words]
+    # By code: the common words, then the others by their first ids.
+    first_ids = np.append(np.array([np.frombuffer(i, np.int32)[0] for i in ids], np.int64), np.arange(coder.size))
+    end = words.index(END) if END in words else len(first_ids) - 1
+
+    texts = saved(coded(docs, training, words, vocabulary), "coded")
+    learned = texts.where("learned")
+    share = corpus_shares(learned, end, first_ids, counts, vocabulary)
+    kinds = share.kind[first_ids]
+    before = np.where(first_ids == coder.size - 1, CLASSES, kinds)  # the end mark comes before a text
     step = np.zeros((CLASSES + 1, CLASSES))
-    found = follows(learned, vocabulary, before, share.kind)
+    found = follows(learned, end, before, kinds)
     step[:found.shape[0], :found.shape[1]] = found
-    drawn = F.abs(F.xxhash64("doc_id") % 1_000_003) < 1_000_003 * sample / whole.texts
-    coder = subwords(vocabulary)
-    model = train(step, [share.kind[coder.first(words_of(r.text))]
-                         for r in learned.where(drawn).select("doc_id", "text").orderBy("doc_id").collect()])
+    drawn = F.abs(F.xxhash64("doc_id") % 1_000_003) < 1_000_003 * start / whole.texts
+    model = train(step, [kinds[np.frombuffer(r.codes, np.int32)]
+                         for r in learned.where(drawn).select("doc_id", "codes").orderBy("doc_id", "codes").collect()])
+    model = train_on_all(model, learned, kinds, whole.tokens)
 
     base = whole.tokens + 0.5 * (whole.words + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
-    words, times = top["word"].to_pylist(), np.asarray(top["n"]).astype(np.float64)
-    first_ids, added = share.unseen([coder[w] for w in words]) if words else (np.zeros(0, int), np.zeros(0))
-    # A last place, for words that are not among the common ones.
-    kinds = np.append(share.kind[first_ids], 0)
-    known = np.append(np.log10((times + 0.5) / base), 0)
-    own = np.append(np.logaddexp(np.log(times), added) - share.rest(first_ids), 0)
-    shared = spark.sparkContext.broadcast((model, share, dict(zip(words, range(len(words)))), kinds, known, own))
+    added = share.unseen(ids)[1] if ids else np.zeros(0)
+    own = -share.rest(first_ids)
+    own[:len(words)] += np.logaddexp(np.log(times), added)
+    known = np.append(np.log10((times + 0.5) / base), np.zeros(coder.size))
+    shared = spark.sparkContext.broadcast((model, share, kinds, known, own, len(words)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, (model, share, place, kinds, known, own) = subwords(vocabulary), shared.value
+        model, share, kinds, known, own, n_common = shared.value
         for batch in small_batches(batches, 200):
-            texts = [words_of(t) for t in batch.column(1).to_pylist()]
-            if not texts:
+            if not batch.num_rows:
                 continue
-            sizes = np.array([len(t) for t in texts])
+            packed = batch.column(1).to_pylist()
+            sizes = np.array([len(c) // 4 for c in packed])
             first = np.append(0, np.cumsum(sizes)[:-1])
-            flat = list(chain.from_iterable(texts))
-            at = np.fromiter(map(place.get, flat, repeat(len(place))), np.int64, len(flat))
-            kind, logs, missing = kinds[at], own[at], at == len(place)
-            rare = list(compress(flat, missing))
-            added = np.zeros(0)
-            if rare:
-                first_ids, added = share.unseen([coder[w] for w in rare])
-                kind[missing], logs[missing] = share.kind[first_ids], -share.rest(first_ids)
-            n_rare = np.add.reduceat(missing, first, dtype=np.int64)
-            lists = pa.array(np.append(0, np.cumsum(n_rare)), pa.int32())
+            codes = np.frombuffer(b"".join(packed), np.int32)
+            n_rare = np.add.reduceat(codes >= n_common, first, dtype=np.int64)
+            rare, rare_ids = (b"".join(batch.column(c).to_pylist()).split(m)[:-1] for c, m in ((2, b" "), (3, MARK)))
+            added = share.unseen(rare_ids)[1] if rare else np.zeros(0)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes), pa.array(sizes - n_rare), pa.array(np.add.reduceat(known[at], first)),
-                pa.array((np.add.reduceat(logs, first) + model.logs(np.split(kind, first[1:]))) / np.log(10)),
-                pa.ListArray.from_arrays(lists, pa.StructArray.from_arrays(
+                batch.column(0), pa.array(sizes), pa.array(sizes - n_rare), pa.array(np.add.reduceat(known[codes], first)),
+                pa.array((np.add.reduceat(own[codes], first) + model.logs(np.split(kinds[codes], first[1:]))) / np.log(10)),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), pa.StructArray.from_arrays(
                     [pa.array(rare, pa.binary()), pa.array(added, pa.float32())], ["word", "added"]))],
                 ["doc_id", "n_tokens", "n_common", "common_score", "common_own", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = saved(docs.select("doc_id", "text").mapInArrow(
+    scored = saved(texts.select("doc_id", "codes", "rare", "rare_ids").mapInArrow(
         run, f"doc_id {kind}, n_tokens long, n_common long, common_score double, common_own double, "
              "rare array<struct<word: binary, added: float>>").withColumn("row", F.monotonically_increasing_id()), "scored")
     own_log = F.when(F.col("n").isNull(), F.col("added") / F.lit(np.log(10))).otherwise(F.log10(F.col("n") + F.exp("added")))

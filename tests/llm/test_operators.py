@@ -243,6 +243,18 @@ def test_context_beats_word_counts_on_texts_that_were_not_learned(spark):
     assert len(held) == 120 and all(r.score > r.base_score + 10 for r in held)
 
 
+def test_attention_learns_from_all_training_texts(spark):
+    # Every other word is the same, so only words further back tell a text's topic.  No text is drawn for the start.
+    random = np.random.default_rng(6)
+    topics = np.array("walk talk play jump bank lend sell earn cook bake fry boil".split()).reshape(3, 4)
+    texts = [(i, " ".join(f"the {w}" for w in random.choice(topics[i % 3], 30))) for i in range(6000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    held = language_model.score(docs, F.col("doc_id") % 5 != 1, vocabulary, start=0).where("doc_id % 5 = 1").collect()
+    without_context = -30 * math.log10(12)
+    assert len(held) == 1200 and sum(r.score for r in held) / len(held) > without_context + 5
+
+
 def test_licenses(spark, none):
     mit = dict(license_scan.templates()[:1])["MIT"]
     texts = [None, "", "A story.\nLicensed under CC BY-NC 4.0.\nThe end.", mit, "He had a license to drive."]
