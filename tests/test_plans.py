@@ -57,3 +57,15 @@ def test_trip_filters_reach_the_scan(spark, sf001):
     stations, trips = tb.stations(spark, sf001), tb.trips(spark, sf001)
     assert "IsNotNull(start_station), IsNotNull(end_station)" in _plan(tr.od_matrix(trips))
     assert "GreaterThanOrEqual(start_time," in _plan(tr.station_utilisation(stations, trips))
+
+
+def test_deep_searches_sort_few_levels_in_one_task(spark, monkeypatch):
+    # Made-up points: groups of five so close together that the tree is split down to its last level.
+    points = spark.range(100).selectExpr("id", "floor(id / 5) * 3 + (id % 5) * 1e-6 as lon", "floor(id / 5) as lat")
+    plans = []
+    monkeypatch.setattr(spatial, "saved", lambda df, label, do=spatial.saved: do(plans.append(_plan(df)) or df, label))
+    found = spatial.k_nearest(points.withColumnRenamed("id", "q"), points.toDF("t", "t_lon", "t_lat"), 1, query_id="q",
+                              q_lon="lon", q_lat="lat", target_id="t", t_lon="t_lon", t_lat="t_lat")
+    plans.append(_plan(found))
+    assert found.where("q = t").count() == 100
+    assert max(plan.count("Window (") for plan in plans) <= 5
