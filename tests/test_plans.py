@@ -69,3 +69,16 @@ def test_deep_searches_sort_few_levels_in_one_task(spark, monkeypatch):
     plans.append(_plan(found))
     assert found.where("q = t").count() == 100
     assert max(plan.count("Window (") for plan in plans) <= 5
+
+
+def test_searches_at_request_time_move_only_reports_of_the_days_asked_about(spark, monkeypatch):
+    station = spark.sql("select 1L station_id, 'Active' status, 10D lon, 50D lat")
+    feed = spark.range(5).selectExpr("id event_id", "1L station_id", "timestamp_seconds(id * 86400) reported_at",
+                                     "timestamp_seconds(id * 86400) received_at", "int(id) devices_available", "1 docks_available")
+    asked = spark.sql("select 1L request_id, timestamp_seconds(3 * 86400 + 60) requested_at, 'devices' kind, 10D lon, 50D lat,"
+                      " 1 k, 0D dest_lon, 0D dest_lat")
+    moved = []
+    monkeypatch.setattr(nr.asof, "attach_known", lambda pairs, reports, *more, do=nr.asof.attach_known: do(
+        pairs, moved.append(reports) or reports, *more))
+    assert [r.available for r in nr.answer_requests(asked, station, feed, at_request_time=True).collect()] == [3]
+    assert [[r.day for r in reports.collect()] for reports in moved] == [[3]]
