@@ -1,14 +1,17 @@
 """Nearest-station searches against an all-pairs brute force, plus hand-made edge cases."""
 
 import datetime as dt
+import glob
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.functions.geodesy import vincenty_arrays
 from dockflow.operators import nearest as nr
 from dockflow.plans.spatial import k_nearest
+from dockflow.session import work_dir
 from dockflow.sources import tables as tb
 
 FEED_SCHEMA = ("event_id long, station_id long, reported_at timestamp, received_at timestamp, "
@@ -192,3 +195,17 @@ def test_pairs_that_do_not_count_make_a_request_look_further(spark):
     expected = {(q, r + 1, s) for q in range(20)
                 for r, s in enumerate(sorted(range(q, 400, 20), key=lambda s: (abs(s - 20 * q), s))[:3])}
     assert {(r.request_id, r["rank"], r.station_id) for r in found.collect()} == expected
+
+
+def test_search_for_many_stations_is_dealt_over_tasks(spark):
+    """Cells take few bytes, but meet very many stations; one task would hold all of that."""
+    spot = lambda i: (F.lit(-118.4) + i % 40 * 0.01, F.lit(33.8) + i / 4000)
+    rows = lambda n, key, lon, lat: spark.range(n).select(
+        F.col("id").alias(key), spot(F.col("id"))[0].alias(lon), spot(F.col("id"))[1].alias(lat))
+    before = set(glob.glob(f"{work_dir(spark)}/dockflow-leaves-*"))
+    found = k_nearest(rows(900, "q", "lon", "lat"), rows(1200, "t", "s_lon", "s_lat"), 12, query_id="q", q_lon="lon",
+                      q_lat="lat", target_id="t", t_lon="s_lon", t_lat="s_lat")
+    assert found.count() == 900 * 12
+    (leaves,) = set(glob.glob(f"{work_dir(spark)}/dockflow-leaves-*")) - before
+    counts = [r[1] for r in spark.read.parquet(leaves).groupBy(F.input_file_name()).count().collect()]
+    assert max(counts) < sum(counts) / 2
